@@ -40,15 +40,32 @@ def _norm(v, places: int):
 
 
 def rows_of(records, columns, places):
-    return sorted((tuple(_norm(r[c], places) for c in columns) for r in records), key=repr)
+    rows = [tuple(_norm(r[c], 12) for c in columns) for r in records]
+    return sorted(rows, key=lambda row: repr(_coarse(row, places)))
 
 
-def assert_same_rows(spark_df, con, sql: str, places: int = 6):
+def _coarse(v, places):
+    if isinstance(v, float):
+        return round(v, places - 2) + 0.0
+    if isinstance(v, tuple):
+        return tuple(_coarse(x, places) for x in v)
+    return v
+
+
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(spark_df, con, sql: str, places: int = 6, rel: float = 1e-9):
     columns = spark_df.columns
     got = rows_of([r.asDict(recursive=False) for r in spark_df.collect()], columns, places)
     expected_df = con.execute(sql).fetchdf()
     assert list(expected_df.columns) == columns, (list(expected_df.columns), columns)
     expected = rows_of(expected_df.to_dict("records"), columns, places)
     assert len(got) == len(expected), (len(got), len(expected))
-    mismatches = [(g, e) for g, e in zip(got, expected) if g != e]
+    mismatches = [(g, e) for g, e in zip(got, expected) if not _close(g, e, rel)]
     assert not mismatches, mismatches[:5]
