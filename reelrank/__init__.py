@@ -9,4 +9,12 @@ Every job is a function from DataFrames to DataFrames built on the DataFrame
 API, so Catalyst plans it and the work is partitioned across the cluster.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions handed to pandas UDFs are shipped with the task by value, so Python
+# workers run them without having this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

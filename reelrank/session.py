@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution for runtime re-planning and
 # skew splitting, UTC as the session zone, and Arrow for pandas exchanges.
@@ -58,3 +59,15 @@ def scratch_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the scratch root for one run of a job."""
     return os.path.join(scratch_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint directory and return it with its lineage cut.
+
+    The plan is cached while the checkpoint is written, so it runs once rather
+    than once for the write and again for the materialising count.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    result = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return result
