@@ -6,7 +6,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution for runtime re-planning and
@@ -62,12 +61,12 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint directory and return it with its lineage cut.
+    """Materialise ``df`` as a Parquet table in the shared scratch folder and read it back.
 
-    The plan is cached while the checkpoint is written, so it runs once rather
-    than once for the write and again for the materialising count.
+    This cuts the lineage (a lost executor recomputes from the table, not from
+    the sources) and, unlike an RDD checkpoint, keeps file statistics for join
+    planning, columnar reads and filter pushdown. Each call writes a new folder.
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    result = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return result
+    location = scratch_dir(df.sparkSession, "table")
+    df.write.mode("errorifexists").parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)

@@ -12,6 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import INTEGER_PATTERN, field, parse_decimal, parse_long, split_line
+from reelrank.sources.landing import LineFormat, is_valid_line, rejection_reason
+
+# Layout of a feed message: uid|mid|score|timestamp, further fields ignored.
+FEED_MESSAGE = LineFormat(
+    source="feed", separator="|", min_fields=4,
+    longs={"uid": 0, "mid": 1, "timestamp": 3}, decimals={"score": 2}, texts={},
+    columns=["uid", "mid", "score", "timestamp"],
+)
 
 EVENT_COLUMNS = ["msg_offset", "uid", "mid", "score", "timestamp", "ingest_ts"]
 
@@ -21,33 +29,40 @@ def decode_feed(feed: DataFrame) -> DataFrame:
 
     Works on batch and streaming DataFrames alike: it is a pure projection.
     """
-    parts = split_line(F.col("value"), "|")
-    decoded = feed.select(
+    value = F.col("value")
+    parts = split_line(value, "|")
+    reason = (F.when(value.isNull(), F.lit("null"))
+              .when(~is_valid_line(value, FEED_MESSAGE), rejection_reason(value, FEED_MESSAGE)))
+    return feed.select(
         "msg_offset", "value", "ingest_ts",
-        F.size(parts).alias("_n"),
         parse_long(field(parts, 0)).alias("uid"),
         parse_long(field(parts, 1)).alias("mid"),
         parse_decimal(field(parts, 2)).alias("score"),
         parse_long(field(parts, 3)).alias("timestamp"),
+        reason.alias("reason"),
     )
-    numbers_ok = (F.col("uid").isNotNull() & F.col("mid").isNotNull()
-                  & F.col("score").isNotNull() & F.col("timestamp").isNotNull())
-    reason = (F.when(F.col("value").isNull(), F.lit("null"))
-              .when(F.col("_n") < 4, F.lit("fields"))
-              .when(~numbers_ok, F.lit("number")))
-    return decoded.withColumn("reason", reason).drop("_n")
 
 
 def parse_rating_events(feed: DataFrame) -> DataFrame:
     """Valid rating events, one per distinct ``msg_offset`` (batch form)."""
-    return (decode_feed(feed).where(F.col("reason").isNull())
-            .select(*EVENT_COLUMNS).dropDuplicates(["msg_offset"]))
+    parts = split_line(F.col("value"), "|")
+    valid = feed.where(F.col("value").isNotNull() & is_valid_line(F.col("value"), FEED_MESSAGE))
+    return valid.select(
+        "msg_offset",
+        parse_long(field(parts, 0)).alias("uid"),
+        parse_long(field(parts, 1)).alias("mid"),
+        parse_decimal(field(parts, 2)).alias("score"),
+        parse_long(field(parts, 3)).alias("timestamp"),
+        "ingest_ts",
+    ).dropDuplicates(["msg_offset"])
 
 
 def reject_bad_events(feed: DataFrame) -> DataFrame:
     """Messages that cannot be decoded, one per distinct ``msg_offset``, with the reason."""
-    return (decode_feed(feed).where(F.col("reason").isNotNull())
-            .select("msg_offset", "value", "ingest_ts", "reason").dropDuplicates(["msg_offset"]))
+    value = F.col("value")
+    bad = feed.where(value.isNull() | ~is_valid_line(value, FEED_MESSAGE))
+    reason = F.when(value.isNull(), F.lit("null")).otherwise(rejection_reason(value, FEED_MESSAGE))
+    return bad.select("msg_offset", "value", "ingest_ts", reason.alias("reason")).dropDuplicates(["msg_offset"])
 
 
 def parse_recent_lists(recent_lists: DataFrame) -> DataFrame:
@@ -58,7 +73,7 @@ def parse_recent_lists(recent_lists: DataFrame) -> DataFrame:
     """
     key_id = F.regexp_extract("list_key", r"^uid:([+-]?[0-9]+)$", 1)
     uid = F.when(F.col("list_key").rlike(r"^uid:" + INTEGER_PATTERN[1:]), key_id.try_cast("bigint"))
-    parts = F.split(F.col("entry"), ":", -1)
+    parts = split_line(F.col("entry"), ":")
     rows = recent_lists.select(
         uid.alias("uid"), "pos",
         F.size(parts).alias("_n"),

@@ -7,8 +7,9 @@ not parse are never fatal: they are set aside with a reason, ``fields`` for a
 line with too few fields (a blank line has one) and ``number`` for a numeric
 field that does not parse.
 
-Parsing is a projection and a filter over the lines, so it runs fully
-distributed with no shuffle.
+Parsing is a filter and a projection over the lines, so it runs fully
+distributed with no shuffle. Validity is decided by one regex over the whole
+line (see ``line_pattern``), so the filter does not repeat the field parsing.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.text import field, parse_decimal, parse_long, split_line
+from reelrank.functions.text import field, line_pattern, parse_decimal, parse_long, split_line
 from reelrank.schemas import FILM_TEXT_FIELDS
 
 REJECT_COLUMNS = ["source", "file_name", "line_no", "value", "reason"]
@@ -36,6 +37,16 @@ class LineFormat:
     texts: dict[str, int]
     columns: list[str]
 
+    @property
+    def kinds(self) -> list[str]:
+        """Kind of each required field: 'int', 'decimal' or 'text'."""
+        kinds = ["text"] * self.min_fields
+        for i in self.longs.values():
+            kinds[i] = "int"
+        for i in self.decimals.values():
+            kinds[i] = "decimal"
+        return kinds
+
 
 FILM_LINE = LineFormat(
     source="film", separator="^", min_fields=10,
@@ -57,9 +68,8 @@ TAG_LINE = LineFormat(
 )
 
 
-def decode_lines(lines: DataFrame, fmt: LineFormat) -> DataFrame:
-    """All lines with their parsed columns and ``reason`` (NULL when the line is valid)."""
-    parts = split_line(F.col("value"), fmt.separator)
+def _parsed_columns(value: Column, fmt: LineFormat) -> dict[str, Column]:
+    parts = split_line(value, fmt.separator)
     parsed: dict[str, Column] = {}
     for name, i in fmt.longs.items():
         parsed[name] = parse_long(field(parts, i))
@@ -67,43 +77,59 @@ def decode_lines(lines: DataFrame, fmt: LineFormat) -> DataFrame:
         parsed[name] = parse_decimal(field(parts, i))
     for name, i in fmt.texts.items():
         parsed[name] = field(parts, i)
-    numbers_ok = F.lit(True)
+    return parsed
+
+
+def is_valid_line(value: Column, fmt: LineFormat) -> Column:
+    """True for a line that parses: the layout regex matches and every integer fits 64 bits.
+
+    Integers of up to 18 digits always fit, so the exact per-field parse runs
+    only for lines holding a run of 19 or more digits.
+    """
+    parsed = _parsed_columns(value, fmt)
+    exact = F.lit(True)
     for name in list(fmt.longs) + list(fmt.decimals):
-        numbers_ok = numbers_ok & F.col(name).isNotNull()
-    with_fields = lines.select("file_name", "line_no", "value",
-                               F.size(parts).alias("_n"),
-                               *[expr.alias(name) for name, expr in parsed.items()])
-    reason = (F.when(F.col("_n") < fmt.min_fields, F.lit("fields"))
-              .when(~numbers_ok, F.lit("number")))
-    return with_fields.withColumn("reason", reason).drop("_n")
+        exact = exact & parsed[name].isNotNull()
+    well_formed = value.rlike(line_pattern(fmt.separator, fmt.kinds))
+    return F.coalesce(well_formed & (~value.rlike("[0-9]{19}") | exact), F.lit(False))
+
+
+def rejection_reason(value: Column, fmt: LineFormat) -> Column:
+    """Why an invalid line fails: 'fields' when it has too few fields, else 'number'."""
+    return F.when(F.size(split_line(value, fmt.separator)) < fmt.min_fields, F.lit("fields")).otherwise(F.lit("number"))
 
 
-def valid_rows(decoded: DataFrame, fmt: LineFormat) -> DataFrame:
-    return decoded.where(F.col("reason").isNull()).select("file_name", "line_no", *fmt.columns)
+def valid_rows(lines: DataFrame, fmt: LineFormat) -> DataFrame:
+    """Typed rows of the valid lines: file_name, line_no and the format's columns."""
+    parsed = _parsed_columns(F.col("value"), fmt)
+    return (lines.where(is_valid_line(F.col("value"), fmt))
+            .select("file_name", "line_no", *[parsed[c].alias(c) for c in fmt.columns]))
 
 
-def rejected_rows(decoded: DataFrame, fmt: LineFormat) -> DataFrame:
-    return (decoded.where(F.col("reason").isNotNull())
-            .select(F.lit(fmt.source).alias("source"), "file_name", "line_no", "value", "reason"))
+def rejected_rows(lines: DataFrame, fmt: LineFormat) -> DataFrame:
+    """The invalid lines as stored, with source and reason."""
+    return (lines.where(~is_valid_line(F.col("value"), fmt))
+            .select(F.lit(fmt.source).alias("source"), "file_name", "line_no", "value",
+                    rejection_reason(F.col("value"), fmt).alias("reason")))
 
 
 def parse_film_lines(lines: DataFrame) -> DataFrame:
     """Valid caret-separated film lines as typed catalogue rows."""
-    return valid_rows(decode_lines(lines, FILM_LINE), FILM_LINE)
+    return valid_rows(lines, FILM_LINE)
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Valid comma-separated rating lines as typed ratings."""
-    return valid_rows(decode_lines(lines, RATING_LINE), RATING_LINE)
+    return valid_rows(lines, RATING_LINE)
 
 
 def parse_tag_lines(lines: DataFrame) -> DataFrame:
     """Valid comma-separated tag lines as typed tags."""
-    return valid_rows(decode_lines(lines, TAG_LINE), TAG_LINE)
+    return valid_rows(lines, TAG_LINE)
 
 
 def reject_bad_lines(film_lines: DataFrame, rating_lines: DataFrame, tag_lines: DataFrame) -> DataFrame:
     """Every landing line that fails parsing, from all three landing tables, with its reason."""
-    return (rejected_rows(decode_lines(film_lines, FILM_LINE), FILM_LINE)
-            .unionByName(rejected_rows(decode_lines(rating_lines, RATING_LINE), RATING_LINE))
-            .unionByName(rejected_rows(decode_lines(tag_lines, TAG_LINE), TAG_LINE)))
+    return (rejected_rows(film_lines, FILM_LINE)
+            .unionByName(rejected_rows(rating_lines, RATING_LINE))
+            .unionByName(rejected_rows(tag_lines, TAG_LINE)))
