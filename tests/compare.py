@@ -24,7 +24,7 @@ def _norm(v, places: int):
         return None
     if isinstance(v, float) or isinstance(v, np.floating):
         if math.isnan(v):
-            return "nan"
+            return None
         return round(float(v), places) + 0.0
     if isinstance(v, (np.integer,)):
         return int(v)
