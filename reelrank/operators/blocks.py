@@ -22,6 +22,22 @@ def assign_blocks(vectors: DataFrame, id_col: str, block_rows: int, group_col: s
     return with_nb.withColumn("blk", F.pmod(F.xxhash64(F.col(id_col)), F.col("_nb")).cast("int"))
 
 
+def assign_blocks_single_group(vectors: DataFrame, id_col: str, block_rows: int,
+                               group_col: str = "g") -> tuple[DataFrame, DataFrame]:
+    """Blocks for a table that is one group: the block count is measured once, and the
+    block pairs (b1 <= b2) are generated arithmetically, so no join on a constant key
+    (which Spark would plan as a nested-loop join) is needed."""
+    n = vectors.count()
+    nb = max(1, -(-n // block_rows))
+    blocked = vectors.withColumn("blk", F.pmod(F.xxhash64(F.col(id_col)), F.lit(nb)).cast("int"))
+    spark = vectors.sparkSession
+    pairs = (spark.range(nb * nb)
+             .select(F.lit(0).alias(group_col), (F.col("id") / nb).cast("int").alias("b1"),
+                     F.pmod(F.col("id"), F.lit(nb)).cast("int").alias("b2"))
+             .where(F.col("b1") <= F.col("b2")))
+    return blocked, pairs
+
+
 def self_block_pairs(blocked: DataFrame, group_col: str = "g") -> DataFrame:
     """(group, b1, b2) with b1 <= b2 for every group of a blocked table."""
     nb = blocked.select(group_col, "_nb").distinct()
@@ -32,6 +48,7 @@ def self_block_pairs(blocked: DataFrame, group_col: str = "g") -> DataFrame:
 def attach(blocked: DataFrame, pairs: DataFrame, side: str, group_col: str = "g") -> DataFrame:
     """Vectors of block ``side`` ('b1' or 'b2') of every pair, keyed by (group, b1, b2)."""
     # Re-alias every column so the two sides of a self-pairing carry distinct attributes.
-    keyed = blocked.drop("_nb").select(*[F.col(c).alias(side if c == "blk" else c)
-                                         for c in blocked.columns if c != "_nb"])
+    keyed = blocked.select(*[F.col(c).alias(side if c == "blk" else c) for c in blocked.columns if c != "_nb"])
+    if group_col not in keyed.columns:
+        return keyed.join(pairs, side)
     return keyed.join(pairs, [group_col, side])
