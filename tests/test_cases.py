@@ -50,6 +50,7 @@ def _lines(spark, values):
 
 
 def test_rating_line_edge_cases(spark):
+    # Malformed landing lines made up for the test.
     lines = _lines(spark, ["1,2,4.5,100\r", " 3\t, 4 ,4,200", "5,6,4.0,300,extra", "7,8", "x9,1,3.0,5",
                            "", "1,2,n/a,7", "1,2,3.0,4102444800", "1,2,3.,8"])
     good = {r.line_no: (r.uid, r.mid, r.score, r.timestamp) for r in landing.parse_rating_lines(lines).collect()}
@@ -60,6 +61,7 @@ def test_rating_line_edge_cases(spark):
 
 
 def test_film_and_tag_line_edge_cases(spark):
+    # Film and tag lines made up for the test, some deliberately malformed.
     films = _lines(spark, ["10^A^d^90 minutes^1999^x^en^Drama| War^Dir^Act^", "11^B^d^^^^^^^\r", "12^short",
                            "13^C^d^t^s^i^l^g^dr^ac^extra"])
     rows = {r.mid: r for r in landing.parse_film_lines(films).collect()}
@@ -108,6 +110,7 @@ def test_neighbour_edges_last_entry_wins(spark):
 
 
 def test_recent_list_and_feed_decoding(spark):
+    # List entries and feed messages made up for the test, some deliberately malformed.
     entries = spark.createDataFrame([("uid:5", 0, "7:4.0"), ("uid:5", 1, "8:"), ("uid:5", 2, "m9:4.0"),
                                      ("uid:5", 3, " 10 : 2.5 "), ("user:6", 0, "1:1.0"), ("uid:5", 4, "1:2:3")],
                                     schemas.RECENT_LISTS)
