@@ -139,3 +139,20 @@ def test_genre_lists_trim_and_dedupe(spark):
     by_count = {r.genre: [(e.mid, e.score) for e in r.recs]
                 for r in statistics.genre_top_films(films, ratings, "count").collect()}
     assert by_count == {"Drama": [(1, 2.0), (3, 1.0)], "drama": [(1, 2.0)]}
+
+
+def test_two_pass_candidates_equal_single_pass(spark, data_dir):
+    from collections import Counter
+
+    from reelrank.plans.realtime import Inputs
+
+    def rows(df):
+        return Counter(tuple(r) for r in df.collect())
+
+    x = Inputs.load(spark, f"{data_dir}/sf0.01")
+    targets = scoring.newest_events(x.events)
+    full = rows(scoring.select_candidates(targets, x.edges, x.ratings, x.events, first_pass=None))
+    for first_pass in (1, 3, 25):
+        assert rows(scoring.select_candidates(targets, x.edges, x.ratings, x.events, first_pass=first_pass)) == full
+    per_event = scoring.select_candidates(x.events, x.edges, x.ratings, x.events, first_pass=2)
+    assert rows(per_event) == rows(scoring.select_candidates(x.events, x.edges, x.ratings, x.events, first_pass=None))
