@@ -16,6 +16,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelrank.llm.texthash import text_blocks
 
@@ -69,12 +70,15 @@ class LanguageModel:
 def learn_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
     """Learn from ``docs(doc_id, text, lang)`` with a language and a text, about ``per_language`` documents of each.
 
-    The model's size is fixed, whatever the number of documents. At most 64 languages.
+    The model's size is fixed, whatever the number of documents. At most 64 languages;
+    without labelled documents the model knows none.
     """
     docs = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     counts = dict(docs.groupBy("lang").count().orderBy("lang").limit(65).collect())
-    if not 0 < len(counts) <= 64:
-        raise ValueError("the labelled documents must name 1 to 64 languages")
+    if len(counts) > 64:
+        raise ValueError("a slot's mask has room for 64 languages")
+    if not counts:
+        return LanguageModel([], np.zeros(SLOTS, np.uint64), np.zeros(0))
     languages = sorted(counts)
     parts = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, per_language / counts[lang]))))
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * parts[F.col("lang")])
@@ -105,26 +109,33 @@ def learn_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Langua
     return LanguageModel(languages, masks, np.minimum(filled**2, 0.99))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, keep: bool = False) -> DataFrame:
     """``doc_id, lang_pred, score`` of every whole text of ``docs(doc_id, text)``.
 
     ``score`` is the winner's part of all languages' shares, 0 to 1. Texts that are
-    null or have no letter are ``und`` with score 0; ties go to the first name.
+    null or have no letter are ``und`` with score 0; ties go to the first name. A
+    model without languages predicts null for all other texts. Further columns of
+    ``docs`` come back in the struct ``rest``, beside ``text``, if ``keep`` is set.
     """
+    spare = [c for c in docs.columns if c != "text"]
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
         model = shipped.value
-        names = np.array([*model.languages, "und"], object)
+        names = np.array([*(model.languages or [None]), "und"], object)
         for batch in batches:
             for row, buf, offsets in text_blocks(batch.column("text")):
-                shares = model.shares(buf, offsets)
+                shares = model.shares(buf, offsets) if model.languages else np.zeros((len(offsets) - 1, 1))
                 best = shares.argmax(1)
                 score = shares.max(1) / np.maximum(shares.sum(1), 1e-9)
                 blank = np.array([not (t and _LETTER.search(t)) for t in batch.column("text").slice(row, len(best)).to_pylist()], bool)
+                more = [batch.column(c).slice(row, len(best)) for c in kept]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(row, len(best)), pa.array(names[np.where(blank, len(names) - 1, best)], pa.string()),
-                     pa.array(np.where(blank, 0.0, np.minimum(score, 1.0)))], ["doc_id", "lang_pred", "score"])
+                     pa.array(np.where(blank, 0.0, np.minimum(score, 1.0))), *more],
+                    ["doc_id", "lang_pred", "score", *kept])
 
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return docs.mapInArrow(run, "doc_id long, lang_pred string, score double")
+    kept = ["text", "rest"] if keep else []
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *([F.struct(*spare).alias("rest")] if keep else []))
+    schema = T.StructType().add("doc_id", "long").add("lang_pred", "string").add("score", "double")
+    return docs.mapInArrow(run, T.StructType(schema.fields + [docs.schema[c] for c in kept]))

@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelrank.llm.texthash import mixed, prefix_sums, spans, text_blocks
 from reelrank.session import checkpointed
@@ -304,16 +305,22 @@ def _merged(batches):
             [batch.column("doc_id"), pa.array(out, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))], ["doc_id", "spans"])
 
 
-def _without(batches):
-    for batch in batches:
-        kept = []
-        for text, spans_ in zip(batch.column("text").cast(pa.binary()), batch.column("spans").to_pylist()):
-            data, at, parts = text.as_py() or b"", 0, []
-            for s in spans_ or ():
-                parts.append(data[at: s["start"]])
-                at = s["end"]
-            kept.append(b"".join([*parts, data[at:]]))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("spans"), pa.array(kept, pa.binary())], ["doc_id", "spans", "kept"])
+def _without(whole: bool):
+    """The remaining bytes; and, with the other columns, the remaining text."""
+    def run(batches):
+        for batch in batches:
+            kept = []
+            for text, spans_ in zip(batch.column("text").cast(pa.binary()), batch.column("spans").to_pylist()):
+                data, at, parts = text.as_py() or b"", 0, []
+                for s in spans_ or ():
+                    parts.append(data[at: s["start"]])
+                    at = s["end"]
+                kept.append(b"".join([*parts, data[at:]]))
+            if whole:
+                yield pa.RecordBatch.from_arrays([batch.column("rest"), pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string())], ["rest", "text"])
+            else:
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("spans"), pa.array(kept, pa.binary())], ["doc_id", "spans", "kept"])
+    return run
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -324,4 +331,16 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     joined = docs.join(repeated_spans(docs, length), "doc_id", "left").select("doc_id", "text", "spans")
-    return joined.mapInArrow(_without, "doc_id long, spans array<struct<start:long,end:long>>, kept binary")
+    return joined.mapInArrow(_without(False), "doc_id long, spans array<struct<start:long,end:long>>, kept binary")
+
+
+def cleaned_texts(docs: DataFrame, length: int = 100) -> DataFrame:
+    """``docs`` with its repeated passages removed from ``text``; all other columns stay as they are.
+
+    Characters that a cut would split are dropped with the passage.
+    """
+    rest = F.struct(*(c for c in docs.columns if c != "text")).alias("rest")
+    cut = repeated_spans(docs, length).withColumnRenamed("doc_id", "of")
+    rows = docs.select(rest, F.col("text").cast("string")).join(cut, F.col("rest.doc_id") == F.col("of"), "left").select("rest", "text", "spans")
+    found = rows.mapInArrow(_without(True), T.StructType([rows.schema["rest"], rows.schema["text"]]))
+    return found.select(*("text" if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns))
