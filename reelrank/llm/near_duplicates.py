@@ -9,8 +9,8 @@ Two sets of similarity 0.8 share at least two of the 8 lowest values of their
 union with probability 0.9999, which is what a common list needs. Documents
 with equal sets are one class from the start, so copies are never paired.
 Groups of many near copies are not paired out either: each list first links its
-members to its lowest one, and only members that are still in different
-components are then compared with each other.
+members to one of them, a different one in each list, and only members that are
+still in different components are then compared with each other.
 """
 
 from __future__ import annotations
@@ -25,9 +25,9 @@ from reelrank.llm.texthash import mixed, shingle_sets, text_blocks
 from reelrank.session import checkpointed
 
 #: Values kept of each set, and how many of the lowest make list keys.
-SKETCH, LOWEST = 32, 8
-#: An estimate this far below the threshold rules a pair out: over four standard errors of a 32-value sketch.
-MARGIN = 0.3
+SKETCH, LOWEST = 64, 8
+#: An estimate this far below the threshold rules a pair out: four standard errors of a 64-value sketch.
+MARGIN = 0.2
 
 _PRINTS = "doc_id long, n_shingles long, set_a long, set_b long, sketch array<int>"
 
@@ -56,16 +56,16 @@ def _shared(width: int):
     """Adds to pairs of texts the size of the intersection and of the union of their full sets."""
     def run(batches):
         for batch in batches:
-            left, right = batch.column("text_a"), batch.column("text_b")
-            step = 256
+            step = 1024
             for i in range(0, batch.num_rows, step):
                 sets = []
-                for side in (left.slice(i, step), right.slice(i, step)):
+                for side in "ab":  # a text that many pairs share is hashed once
+                    ids, first, of = np.unique(batch.column(side).slice(i, step), return_index=True, return_inverse=True)
                     own = []
-                    for _, buf, offsets in text_blocks(side):
+                    for _, buf, offsets in text_blocks(batch.column(f"text_{side}").slice(i, step).take(pa.array(first))):
                         values, at = shingle_sets(buf, offsets, width)
                         own += np.split(values, at[1:-1])
-                    sets.append(own)
+                    sets.append([own[k] for k in of])
                 both = [len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(*sets)]
                 union = [len(a) + len(b) - n for a, b, n in zip(*sets, both)]
                 yield pa.RecordBatch.from_arrays(
@@ -107,7 +107,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     pairs = F.flatten(F.transform(low, lambda x, i: F.transform(
         F.slice(low, i + 2, F.lit(LOWEST)), lambda y: F.xxhash64(x, y))))
     keys = reps.select("rep", F.explode(pairs).alias("key"))
-    lists = keys.groupBy("key").agg(F.min("rep").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
+    lists = keys.groupBy("key").agg(
+        F.min(F.struct(F.xxhash64("rep", "key"), "rep"))["rep"].alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
     listed = checkpointed(keys.join(lists, "key"))
     sketches = reps.select("rep", "n_shingles", "sketch")
     texts = checkpointed(docs.join(listed.select(F.col("rep").alias("doc_id")).distinct(), "doc_id"))
@@ -132,7 +133,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                 .mapInArrow(_shared(width), "a long, b long, n_both long, n_union long")
                 .where(F.expr(f"100 * n_both >= {percent} * n_union")).select("a", "b"))
 
-    to_head = listed.where("head != rep").select(F.col("head").alias("a"), F.col("rep").alias("b")).distinct()
+    to_head = listed.where("head != rep").select(F.least("head", "rep").alias("a"), F.greatest("head", "rep").alias("b")).distinct()
     links = checkpointed(confirmed(likely(to_head)))
     groups = checkpointed(connected_components(links))
 
@@ -143,9 +144,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                   .where("x != y").select("key"))
     members = checkpointed(members.where("rep != head").join(open_lists, "key").join(sketches, "rep"))
     x, y = members.alias("x"), members.alias("y")
+    shared = F.array_intersect(F.slice("x.sketch", 1, LOWEST), F.slice("y.sketch", 1, LOWEST))
+    first_list = F.col("x.key") == F.xxhash64(F.get(shared, F.lit(0)), F.get(shared, F.lit(1)))  # of those that both are in
     across = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.rep") < F.col("y.rep"))
-                     & (F.col("x.component") != F.col("y.component")) & alike("x", "y"))
-              .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct())
+                     & (F.col("x.component") != F.col("y.component")) & first_list & alike("x", "y"))
+              .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")))
     groups = checkpointed(connected_components(links.union(confirmed(likely(across)))))
 
     classes = (reps.join(groups, reps.rep == groups.node, "left")
