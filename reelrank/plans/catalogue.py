@@ -23,5 +23,5 @@ def film_search_documents(spark: SparkSession, root: str, out: str | None = None
     t = Tables(spark, root)
     docs = catalog.film_search_documents(t.films, t.film_tags)
     out = out or scratch_dir(spark, "search-documents")
-    replace_table(catalog.search_document_json(docs), out, fmt="json")
+    replace_table(catalog.search_document_rows(docs), out, fmt="json", options={"ignoreNullFields": "false"})
     return docs

@@ -50,6 +50,8 @@ def scratch_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="reelrank-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -65,8 +67,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
     This cuts the lineage (a lost executor recomputes from the table, not from
     the sources) and, unlike an RDD checkpoint, keeps file statistics for join
-    planning, columnar reads and filter pushdown. Each call writes a new folder.
+    planning, columnar reads and filter pushdown. Each call writes a new folder,
+    which is deleted when the session's process ends.
     """
-    location = scratch_dir(df.sparkSession, "table")
+    spark = df.sparkSession
+    location = scratch_dir(spark, "table")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
     df.write.mode("errorifexists").parquet(location)
-    return df.sparkSession.read.schema(df.schema).parquet(location)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(location)

@@ -39,12 +39,17 @@ def latest_version(spark: SparkSession, location: str) -> str | None:
     return committed[-1] if committed else None
 
 
+def next_version(spark: SparkSession, location: str) -> str:
+    """The folder for the table's next version, which nothing has written to yet."""
+    versions = _versions(spark, location)
+    return f"{location.rstrip('/')}/{VERSION_PREFIX}{(versions[-1][0] + 1) if versions else 1}"
+
+
 def replace_table(df: DataFrame, location: str, fmt: str = "parquet",
                   partition_by: list[str] | None = None, options: dict[str, str] | None = None) -> DataFrame:
     """Write ``df`` as the new version of the table at ``location`` and return the stored table."""
     spark = df.sparkSession
-    versions = _versions(spark, location)
-    target = f"{location.rstrip('/')}/{VERSION_PREFIX}{(versions[-1][0] + 1) if versions else 1}"
+    target = next_version(spark, location)
     writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)

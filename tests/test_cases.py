@@ -141,18 +141,12 @@ def test_genre_lists_trim_and_dedupe(spark):
     assert by_count == {"Drama": [(1, 2.0), (3, 1.0)], "drama": [(1, 2.0)]}
 
 
-def test_two_pass_candidates_equal_single_pass(spark, data_dir):
-    from collections import Counter
-
-    from reelrank.plans.realtime import Inputs
-
-    def rows(df):
-        return Counter(tuple(r) for r in df.collect())
-
-    x = Inputs.load(spark, f"{data_dir}/sf0.01")
-    targets = scoring.newest_events(x.events)
-    full = rows(scoring.select_candidates(targets, x.edges, x.ratings, x.events, first_pass=None))
-    for first_pass in (1, 3, 25):
-        assert rows(scoring.select_candidates(targets, x.edges, x.ratings, x.events, first_pass=first_pass)) == full
-    per_event = scoring.select_candidates(x.events, x.edges, x.ratings, x.events, first_pass=2)
-    assert rows(per_event) == rows(scoring.select_candidates(x.events, x.edges, x.ratings, x.events, first_pass=None))
+def test_candidates_come_from_anywhere_in_a_long_list(spark):
+    targets = spark.createDataFrame([(5, 1, 7, 100)], "msg_offset long, uid long, mid long, timestamp long")
+    edges = spark.createDataFrame([(7, 100 + i, 1.0 - i / 1000) for i in range(300)], "mid long, nbr long, sim double")
+    ratings = spark.createDataFrame([(1, 100 + i, 4.0, 50) for i in range(290)], "uid long, mid long, score double, timestamp long")
+    events = spark.createDataFrame([(5, 1, 7, 4.0, 100), (4, 1, 391, 4.0, 90), (6, 1, 392, 4.0, 110)],
+                                   "msg_offset long, uid long, mid long, score double, timestamp long")
+    got = scoring.select_candidates(targets, edges, ratings, events).orderBy("rank").collect()
+    # the first 290 are rated, 391 by an earlier event; the event on 392 comes later
+    assert [r.cand for r in got] == [390, *range(392, 400)]
