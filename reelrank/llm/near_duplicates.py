@@ -1,16 +1,17 @@
 """Near-duplicate documents by bottom-k sketches of one hash function.
 
 A document's sketch is the ``SKETCH`` lowest hashes of its distinct word
-shingles. Inverted lists from pairs of retained values to documents propose
-candidates, the sketch of a pair's union estimates their Jaccard similarity and
-drops the hopeless, and full shingle sets confirm the rest.
-
-Two sets of similarity 0.8 share at least two of the 8 lowest values of their
-union with probability 0.9999, which is what a common list needs. Documents
-with equal sets are one class from the start, so copies are never paired.
-Groups of many near copies are not paired out either: each list first links its
-members to one of them, a different one in each list, and only members that are
-still in different components are then compared with each other.
+shingles. Inverted lists from retained values to documents propose candidates,
+the sketch of a pair's union estimates their Jaccard similarity and drops the
+hopeless, and full shingle sets confirm the rest.
+
+Alike documents have most of their sketches in common, so two of them meet in a
+list even if each is listed only under its rarest values. Very common values
+then need no lists, and a document unlike all others is in none. Documents with
+equal sets are one class from the start, so copies are never paired. Groups of
+many near copies are not paired out either: each list first links its members to
+one of them, a different one in each list, and only members that are still in
+different components are then compared with each other, by blocks of full sets.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from reelrank.llm.components import connected_components
 from reelrank.llm.texthash import mixed, shingle_sets, text_blocks
 from reelrank.session import checkpointed
 
-#: Values kept of each set, and how many of the lowest make list keys.
-SKETCH, LOWEST = 64, 8
+#: Values kept of each set.
+SKETCH = 64
+#: Members of a list are compared in blocks of about so many shingles, by so many shared shingles at once.
+BLOCK, COLUMNS = 50_000, 16_384
 #: An estimate this far below the threshold rules a pair out: four standard errors of a 64-value sketch.
 MARGIN = 0.2
 
@@ -74,6 +77,60 @@ def _shared(width: int):
     return run
 
 
+def _sets(width: int):
+    """Every text's full set, as the upper halves of its hashes."""
+    def run(batches):
+        for batch in batches:
+            for row, buf, offsets in text_blocks(batch.column("text")):
+                values, at = shingle_sets(buf, offsets, width)
+                high = (values >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(row, len(offsets) - 1), pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(high))],
+                    ["rep", "shingles"])
+    return run
+
+
+def _incidence(lists: pa.ListArray, values: np.ndarray) -> np.ndarray:
+    """One row per list and one column per value (ascending), 1 where the list has it."""
+    row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    flat = lists.flatten().to_numpy()
+    at = np.minimum(np.searchsorted(values, flat), len(values) - 1)
+    has = values[at] == flat
+    found = np.zeros((len(lists), len(values)), np.float32)
+    found[row[has], at[has]] = 1
+    return found
+
+
+def _met(percent: int):
+    """Near duplicates among the members of two blocks of one list that are in different components.
+
+    Jaccard distances obey the triangle inequality, so texts at too different distances from
+    their list's head are no pair. Sets hold half hashes, so a pair short of a few shared ones passes too.
+    """
+    def run(batches):
+        for batch in batches:
+            pairs = [np.zeros((2, 0), np.int64)]
+            for blocks in zip(batch.column("x"), batch.column("y")):
+                x, y = (dict(zip([f.name for f in b.type.value_type], b.values.flatten())) for b in blocks)
+                (rep_x, rep_y), (part_x, part_y), (n_x, n_y), (near_x, near_y) = (
+                    (x[name].to_numpy(zero_copy_only=False)[:, None], y[name].to_numpy(zero_copy_only=False)[None, :])
+                    for name in ("rep", "component", "n_shingles", "to_head"))
+                fits = (part_x != part_y) & (100 * np.minimum(n_x, n_y) >= percent * np.maximum(n_x, n_y))
+                fits &= ~(np.abs(near_x - near_y) > 1 - percent / 100 + 1e-9)
+                if not fits.any():
+                    continue
+                both = np.intersect1d(x["shingles"].flatten(), y["shingles"].flatten())
+                common = np.zeros(fits.shape)
+                for i in range(0, len(both), COLUMNS):
+                    common += _incidence(x["shingles"], both[i: i + COLUMNS]) @ _incidence(y["shingles"], both[i: i + COLUMNS]).T
+                at_x, at_y = np.nonzero(fits & (common * 1.001 + 2 >= percent * (n_x + n_y) / (100 + percent)))
+                a, b = rep_x[at_x, 0], rep_y[0, at_y]
+                pairs.append(np.array([np.minimum(a, b), np.maximum(a, b)]))
+            a, b = np.concatenate(pairs, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+    return run
+
+
 def _unsigned(x: Column) -> Column:
     """Sketch values are the top halves of unsigned hashes; this restores their order."""
     return x.bitwiseXOR(F.lit(-2**31))
@@ -103,53 +160,58 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .agg(F.min(F.struct("doc_id", "sketch")).alias("first"))
         .select("set_a", "set_b", "n_shingles", F.col("first.doc_id").alias("rep"), "first.sketch"))
 
-    low = F.slice("sketch", 1, LOWEST)
-    pairs = F.flatten(F.transform(low, lambda x, i: F.transform(
-        F.slice(low, i + 2, F.lit(LOWEST)), lambda y: F.xxhash64(x, y))))
-    keys = reps.select("rep", F.explode(pairs).alias("key"))
+    # Alike documents share most of their sketches, so each needs lists only for its rarest values.
+    least = percent / 100 - MARGIN
+    values = reps.select("rep", "n_shingles", F.explode("sketch").alias("key"))
+    again = values.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    rarest = values.join(again, "key").groupBy("rep", "n_shingles").agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("found"))
+    n_lists = F.size("found") + 1 - F.ceil(F.least("n_shingles", F.lit(SKETCH)) * least)  # values that no other document has come first
+    rarest = checkpointed(rarest.where(n_lists > 0).select("rep", "n_shingles", F.slice("found.key", F.lit(1), n_lists.cast("int")).alias("keys")))
+    keys = rarest.select("rep", "n_shingles", F.explode("keys").alias("key"))
     lists = keys.groupBy("key").agg(
         F.min(F.struct(F.xxhash64("rep", "key"), "rep"))["rep"].alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
     listed = checkpointed(keys.join(lists, "key"))
     sketches = reps.select("rep", "n_shingles", "sketch")
     texts = checkpointed(docs.join(listed.select(F.col("rep").alias("doc_id")).distinct(), "doc_id"))
 
-    least = percent / 100 - MARGIN
-
-    def alike(x: str, y: str) -> Column:
-        """What every pair with a sufficient estimate meets, at a fraction of its cost."""
-        fewer, more = (f(f"{x}.n_shingles", f"{y}.n_shingles") for f in (F.least, F.greatest))
-        common = F.size(F.array_intersect(f"{x}.sketch", f"{y}.sketch"))
-        return (100 * fewer >= percent * more) & (common >= least * F.least(fewer, F.lit(SKETCH)))
-
     def likely(pairs: DataFrame) -> DataFrame:
         pairs = (pairs.join(sketches.alias("x"), F.col("a") == F.col("x.rep"))
                  .join(sketches.alias("y"), F.col("b") == F.col("y.rep")))
-        return pairs.where(alike("x", "y")).where(_estimate(F.col("x.sketch"), F.col("y.sketch")) >= least).select("a", "b")
+        fewer, more = (f("x.n_shingles", "y.n_shingles") for f in (F.least, F.greatest))
+        return pairs.where(100 * fewer >= percent * more).where(_estimate(F.col("x.sketch"), F.col("y.sketch")) >= least).select("a", "b")
 
-    def confirmed(candidates: DataFrame) -> DataFrame:
+    def compared(candidates: DataFrame) -> DataFrame:
         return (candidates.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
                 .select("a", "b", "text_a", "text_b")
-                .mapInArrow(_shared(width), "a long, b long, n_both long, n_union long")
-                .where(F.expr(f"100 * n_both >= {percent} * n_union")).select("a", "b"))
+                .mapInArrow(_shared(width), "a long, b long, n_both long, n_union long"))
 
-    to_head = listed.where("head != rep").select(F.least("head", "rep").alias("a"), F.greatest("head", "rep").alias("b")).distinct()
-    links = checkpointed(confirmed(likely(to_head)))
+    linked = F.expr(f"100 * n_both >= {percent} * n_union")
+    pair = F.least("head", "rep").alias("a"), F.greatest("head", "rep").alias("b")
+    with_heads = checkpointed(compared(likely(listed.where("head != rep").select(*pair).distinct())))
+    links = with_heads.where(linked).select("a", "b")
     groups = checkpointed(connected_components(links))
 
-    # Members of one list that no link has joined yet: everyone with everyone, heads are done.
-    members = (listed.join(groups, listed.rep == groups.node, "left")
-               .select("key", "rep", "head", F.coalesce("component", "rep").alias("component")))
-    open_lists = (members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                  .where("x != y").select("key"))
-    members = checkpointed(members.where("rep != head").join(open_lists, "key").join(sketches, "rep"))
-    x, y = members.alias("x"), members.alias("y")
-    shared = F.array_intersect(F.slice("x.sketch", 1, LOWEST), F.slice("y.sketch", 1, LOWEST))
-    first_list = F.col("x.key") == F.xxhash64(F.get(shared, F.lit(0)), F.get(shared, F.lit(1)))  # of those that both are in
-    across = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.rep") < F.col("y.rep"))
-                     & (F.col("x.component") != F.col("y.component")) & first_list & alike("x", "y"))
-              .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")))
-    groups = checkpointed(connected_components(links.union(confirmed(likely(across)))))
+    # In lists of several components, all members outside the largest meet everyone of another component.
+    # They meet in blocks, so that a long list is spread over tasks.
+    members = (listed.join(groups, listed.rep == groups.node, "left").where("rep != head")
+               .select("key", "rep", "head", "n_shingles", F.coalesce("component", "rep").alias("component")))
+    parts = members.groupBy("key", "component").agg(F.sum("n_shingles").alias("n"))
+    several = (parts.groupBy("key").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.sum("n").alias("n"), F.count("*").alias("parts"))
+               .where("parts > 1").drop("parts"))
+    members = checkpointed(
+        members.join(several, "key").select("*", *pair)
+        .join(with_heads.select("a", "b", (F.col("n_both") / F.col("n_union")).alias("to_head")), ["a", "b"], "left"))
+    sets = texts.join(members.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(_sets(width), "rep long, shingles array<int>")
+    blocks = checkpointed(
+        members.join(sets, "rep")
+        .groupBy("key", (F.col("component") == F.col("largest")).alias("main"), F.pmod(F.xxhash64("rep"), F.ceil(F.col("n") / BLOCK)).alias("block"))
+        .agg(F.collect_list(F.struct("rep", "component", "n_shingles", "to_head", "shingles")).alias("members")))
+    x, y = blocks.where("not main").alias("x"), blocks.alias("y")
+    across = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("y.main") | (F.col("x.block") <= F.col("y.block"))))
+              .select(F.col("x.members").alias("x"), F.col("y.members").alias("y"))
+              .mapInArrow(_met(percent), "a long, b long").where("a != b").distinct())
+    groups = checkpointed(connected_components(links.union(compared(across).where(linked).select("a", "b"))))
 
     classes = (reps.join(groups, reps.rep == groups.node, "left")
                .select("set_a", "set_b", "n_shingles", F.coalesce("component", "rep").alias("component_id")))
