@@ -57,6 +57,21 @@ def test_near_duplicates(docs, width):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (len(s), expected[i], expected[i] == i) for i, s in sets.items()}
 
 
+def test_near_misses_stay_out_of_a_group_of_near_copies(spark):
+    # made-up texts: one text with few to many of its words replaced, so that similarities lie on both sides of the threshold
+    rng, base, texts = random.Random(8), [f"w{i}" for i in range(120)], {}
+    for i in range(90):
+        words = list(base)
+        for k in rng.sample(range(120), (1, 4, 9, 12)[i % 4]):
+            words[k] = f"new{rng.randrange(3)}x{k}"
+        texts[i] = " ".join(words)
+    sets = {i: set(zip(t.split(), t.split()[1:])) for i, t in texts.items()}
+    expected = grouped(sets, lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]))
+    assert 1 < len(set(expected.values())) < 80
+    got = near_duplicates.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 2).collect()
+    assert {r.doc_id: r.component_id for r in got} == expected
+
+
 def test_repeated_passages(docs):
     seen, expected = set(), {}
     for i, text in sorted(texts_of(docs).items()):
