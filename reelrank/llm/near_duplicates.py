@@ -143,17 +143,11 @@ def _estimate(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(union, both)) / F.size(union)
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
+def _lists(docs: DataFrame, width: int, least: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every document's set size, digests and sketch; one of each class of equal sets; and those in inverted lists, with each list's head.
 
-    ``docs`` needs ``doc_id`` (unique) and ``text``; other columns are ignored.
-    Returns per document ``doc_id, n_shingles, component_id, kept``: the smallest
-    id reachable over such links, and whether that is the document itself.
-    Letters A-Z count as a-z. A text of fewer words is one shingle. Null, empty
-    and blank texts have no shingles and link with nothing. An empty table gives
-    an empty result.
+    Two documents that have the part ``least`` of their sketches in common meet in a list.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     prints = checkpointed(docs.mapInArrow(_prints(width), _PRINTS))
     reps = checkpointed(
         prints.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
@@ -161,7 +155,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .select("set_a", "set_b", "n_shingles", F.col("first.doc_id").alias("rep"), "first.sketch"))
 
     # Alike documents share most of their sketches, so each needs lists only for its rarest values.
-    least = percent / 100 - MARGIN
     values = reps.select("rep", "n_shingles", F.explode("sketch").alias("key"))
     again = values.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     rarest = values.join(again, "key").groupBy("rep", "n_shingles").agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("found"))
@@ -170,15 +163,57 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     keys = rarest.select("rep", "n_shingles", F.explode("keys").alias("key"))
     lists = keys.groupBy("key").agg(
         F.min(F.struct(F.xxhash64("rep", "key"), "rep"))["rep"].alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
-    listed = checkpointed(keys.join(lists, "key"))
+    return prints, reps, checkpointed(keys.join(lists, "key"))
+
+
+def _with_heads(listed: DataFrame) -> DataFrame:
+    """Pairs of each list's head and its other members."""
+    return listed.where("head != rep").select(F.least("head", "rep").alias("a"), F.greatest("head", "rep").alias("b")).distinct()
+
+
+def _likely(pairs: DataFrame, reps: DataFrame, percent: int, least: float) -> DataFrame:
+    """Those of ``pairs(a, b)`` whose sketches estimate a similarity of ``least`` or more."""
     sketches = reps.select("rep", "n_shingles", "sketch")
-    texts = checkpointed(docs.join(listed.select(F.col("rep").alias("doc_id")).distinct(), "doc_id"))
+    pairs = (pairs.join(sketches.alias("x"), F.col("a") == F.col("x.rep"))
+             .join(sketches.alias("y"), F.col("b") == F.col("y.rep")))
+    fewer, more = (f("x.n_shingles", "y.n_shingles") for f in (F.least, F.greatest))
+    return pairs.where(100 * fewer >= percent * more).where(_estimate(F.col("x.sketch"), F.col("y.sketch")) >= least).select("a", "b")
+
+
+def _classes(reps: DataFrame, groups: DataFrame) -> DataFrame:
+    """The component of each class of equal sets."""
+    return (reps.join(groups, reps.rep == groups.node, "left")
+            .select("set_a", "set_b", "n_shingles", F.coalesce("component", "rep").alias("component_id")))
+
 
-    def likely(pairs: DataFrame) -> DataFrame:
-        pairs = (pairs.join(sketches.alias("x"), F.col("a") == F.col("x.rep"))
-                 .join(sketches.alias("y"), F.col("b") == F.col("y.rep")))
-        fewer, more = (f("x.n_shingles", "y.n_shingles") for f in (F.least, F.greatest))
-        return pairs.where(100 * fewer >= percent * more).where(_estimate(F.col("x.sketch"), F.col("y.sketch")) >= least).select("a", "b")
+def likely_copies(docs: DataFrame, width: int = 2, percent: int = 80) -> DataFrame:
+    """Groups of ``docs(doc_id, text)`` by their sketches alone: ``doc_id, component_id``.
+
+    For counts that need no exact similarities: no text is shuffled, and pairs
+    within half of ``MARGIN`` below the threshold link too. Rows of equal ids must
+    have equal texts, and give one row. Texts without words are left out.
+    """
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    least = percent / 100 - MARGIN / 2
+    prints, reps, listed = _lists(docs, width, least)
+    groups = checkpointed(connected_components(_likely(_with_heads(listed), reps, percent, least)))
+    return prints.drop("sketch").distinct().join(_classes(reps, groups), ["set_a", "set_b", "n_shingles"]).select("doc_id", "component_id")
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
+
+    ``docs`` needs ``doc_id`` (unique) and ``text``; other columns are ignored.
+    Returns per document ``doc_id, n_shingles, component_id, kept``: the smallest
+    id reachable over such links, and whether that is the document itself.
+    Letters A-Z count as a-z. A text of fewer words is one shingle. Null, empty
+    and blank texts have no shingles and link with nothing. An empty table gives
+    an empty result.
+    """
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    least = percent / 100 - MARGIN
+    prints, reps, listed = _lists(docs, width, least)
+    texts = checkpointed(docs.join(listed.select(F.col("rep").alias("doc_id")).distinct(), "doc_id"))
 
     def compared(candidates: DataFrame) -> DataFrame:
         return (candidates.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
@@ -188,7 +223,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     linked = F.expr(f"100 * n_both >= {percent} * n_union")
     pair = F.least("head", "rep").alias("a"), F.greatest("head", "rep").alias("b")
-    with_heads = checkpointed(compared(likely(listed.where("head != rep").select(*pair).distinct())))
+    with_heads = checkpointed(compared(_likely(_with_heads(listed), reps, percent, least)))
     links = with_heads.where(linked).select("a", "b")
     groups = checkpointed(connected_components(links))
 
@@ -213,8 +248,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
               .mapInArrow(_met(percent), "a long, b long").where("a != b").distinct())
     groups = checkpointed(connected_components(links.union(compared(across).where(linked).select("a", "b"))))
 
-    classes = (reps.join(groups, reps.rep == groups.node, "left")
-               .select("set_a", "set_b", "n_shingles", F.coalesce("component", "rep").alias("component_id")))
-    found = prints.drop("sketch").join(classes, ["set_a", "set_b", "n_shingles"], "left")
+    found = prints.drop("sketch").join(_classes(reps, groups), ["set_a", "set_b", "n_shingles"], "left")
     component = F.coalesce("component_id", "doc_id")
     return found.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))

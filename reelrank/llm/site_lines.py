@@ -2,7 +2,9 @@
 
 A line that a large part of a site's pages contain is the site's, not the
 page's. For every host, the pages that contain a line are divided by the
-host's pages, and lines above a ratio are dropped from all its pages.
+host's pages, and lines above a ratio are dropped from all its pages. Copies and
+near copies of a page count as one page in both numbers: their lines recur
+because the page does, and would otherwise all go.
 """
 
 from __future__ import annotations
@@ -10,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.llm.near_duplicates import likely_copies
 from reelrank.operators.joins import broadcast_if_small
+from reelrank.session import checkpointed
 
 #: Lines on more than this part of a host's pages go, if on so many pages at least.
 RATIO, LEAST_PAGES = 0.1, 5
@@ -26,11 +30,16 @@ def boilerplate_lines(pages: DataFrame, host: str = "source", ratio: float = RAT
     """Per host of ``pages(host, text)`` its boilerplate: ``host, lines`` (hashes), hosts without any left out.
 
     A host has at most (mean distinct lines of a page) / ``ratio`` such lines.
-    Rows without a host count as one host.
+    Rows without a host count as one host, and pages that are alike as one page.
     """
     lines = F.filter(F.split("text", "\n", -1), lambda line: F.btrim(line, F.lit(_BLANK)) != "")
-    keys = pages.select(F.col(host).alias("host"), F.explode(F.array_distinct(F.transform(lines, _key))).alias("line"))
-    totals = pages.groupBy(F.col(host).alias("of")).agg(F.count("*").alias("n_pages"))
+    page = F.xxhash64("text")
+    copies = likely_copies(pages.select(page.alias("doc_id"), "text"))
+    own = (pages.select(F.col(host).alias("host"), page.alias("page"), F.array_distinct(F.transform(lines, _key)).alias("lines"))
+           .dropDuplicates(["host", "page"]))
+    own = checkpointed(own.join(copies, own.page == copies.doc_id, "left").select("host", F.coalesce("component_id", "page").alias("page"), "lines"))
+    totals = own.select("host", "page").distinct().groupBy(F.col("host").alias("of")).agg(F.count("*").alias("n_pages"))
+    keys = own.select("host", "page", F.explode("lines").alias("line")).distinct()
     common = keys.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
     common = common.join(broadcast_if_small(totals, 64), F.col("host").eqNullSafe(F.col("of")))
     return common.where(F.col("n") > ratio * F.col("n_pages")).groupBy("host").agg(F.collect_list("line").alias("lines"))

@@ -124,6 +124,27 @@ def test_site_lines(spark):
     assert got[40].text == "shared line" and got[41].text is None and got[42].text == "p\n\nq" and len(got) == 43
 
 
+@pytest.mark.parametrize("changed", [0, 2])
+def test_copies_do_not_make_their_own_text_boilerplate(spark, changed):
+    # made-up pages: a third of the site is one page, whole or with a few words changed
+    import corpus_pipeline
+
+    rng = random.Random(6)
+    lines = [prose(rng, 40) for _ in range(4)]
+    texts = [f"{prose(rng, 60)}\nthe menu of the site\n{prose(rng, 50)}" for _ in range(60)]
+    for i in range(30):
+        words = [line.split() for line in lines]
+        for k in range(changed):
+            words[rng.randrange(4)][rng.randrange(40)] = f"new{i}x{k}"
+        texts.append("\n".join(map(" ".join, words)))
+    docs = spark.createDataFrame([(i, t, "en", "site", len(t), None) for i, t in enumerate(texts)], DOCS)
+    for stage in (corpus_pipeline.without_boilerplate, corpus_pipeline.without_near_duplicates, corpus_pipeline.without_repeats):
+        docs = stage(spark, docs, "")
+    left = texts_of(docs)
+    assert [left[i] for i in left if i >= 60] == [texts[60]]
+    assert len(left) == 61 and not any("the menu of the site" in t for t in left.values())
+
+
 def test_language_accuracy_on_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     held = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
