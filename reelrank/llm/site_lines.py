@@ -17,7 +17,7 @@ from reelrank.operators.joins import broadcast_if_small
 from reelrank.session import checkpointed
 
 #: Lines on more than this part of a host's pages go, if on so many pages at least.
-RATIO, LEAST_PAGES = 0.1, 5
+RATIO, LEAST_PAGES = 0.02, 5
 _BLANK = " \t\n\x0b\f\r"
 
 

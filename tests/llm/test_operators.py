@@ -124,6 +124,13 @@ def test_site_lines(spark):
     assert got[40].text == "shared line" and got[41].text is None and got[42].text == "p\n\nq" and len(got) == 43
 
 
+def test_lines_on_one_page_in_twenty_are_boilerplate(spark):
+    rng = random.Random(7)
+    own = [prose(rng, 12) for _ in range(200)]
+    pages = spark.createDataFrame([(i, t + "\nread more" * (i % 20 == 0) + "\nby hand" * (i % 50 == 0), "a") for i, t in enumerate(own)], "doc_id long, text string, source string")
+    assert {r.doc_id: r.text for r in site_lines.drop_boilerplate(pages).collect()} == {i: t + "\nby hand" * (i % 50 == 0) for i, t in enumerate(own)}
+
+
 @pytest.mark.parametrize("changed", [0, 2])
 def test_copies_do_not_make_their_own_text_boilerplate(spark, changed):
     # made-up pages: a third of the site is one page, whole or with a few words changed
