@@ -16,6 +16,9 @@ out by content:
    prefix hashes and binary search give the common extension of two suffixes in
    a few steps; neighbours in the sorted order whose extension reaches
    ``length`` are equal strings once their bytes agree.
+4. A frequent line in differing surroundings puts more under one marker than a
+   task can hold. Such markers are split up: their strings are dealt out one by
+   one, by two hashes of the whole string, and compared as they stream by.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.llm.texthash import mixed, prefix_sums, spans, text_blocks
+from reelrank.operators.joins import broadcast_if_small
 from reelrank.session import checkpointed
 
 #: Bytes of the pieces that markers are taken from.
@@ -35,6 +39,8 @@ MARK = 24
 HELD = 1 << 20
 
 _FOUND = "doc_id long, start long, n long, marker long, open boolean"
+#: Other codes for bytes, for a second hash of a string.
+_OTHER = np.random.default_rng(7).permutation(256).astype(np.uint8)
 
 
 def _pieces(sums: np.ndarray) -> np.ndarray:
@@ -151,13 +157,43 @@ def _cut_out(length: int):
             out = []
             for doc, text, open_ in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary()), batch.column("open").to_pylist()):
                 data = text.as_py()
-                out += [(o["marker"], doc, o["start"], data[o["start"]: o["start"] + o["n"] - 1 + length]) for o in open_]
+                out += [(o["marker"], o["large"], doc, o["start"], data[o["start"]: o["start"] + o["n"] - 1 + length]) for o in open_]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([o[i] for o in out], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                ["marker", "doc_id", "start", "bytes"])
+                [pa.array([o[i] for o in out], t) for i, t in enumerate((pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.binary()))],
+                ["marker", "large", "doc_id", "start", "bytes"])
     return run
 
 
+def _strings(length: int):
+    """Every string of the stretches by two hashes; of those equal within a block only the earliest is left to compare, the others are ``settled``."""
+    def run(batches):
+        for batch in batches:
+            doc, begin = (batch.column(c).to_numpy() for c in ("doc_id", "start"))
+            for row, buf, offsets in text_blocks(batch.column("bytes"), HELD):
+                n = np.diff(offsets) - length + 1
+                of = np.repeat(np.arange(len(n)), n)
+                shift = np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
+                at = offsets[of] + shift
+                a, b = (spans(prefix_sums(x), at, at + length).view(np.int64) for x in (buf, _OTHER[buf]))
+                ids, start = doc[row + of], begin[row + of] + shift
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (a, b, ids, start, ~_earliest(ids, start, a, b)))], ["a", "b", "doc_id", "start", "settled"])
+    return run
+
+
+def _later(batches):
+    """Of strings sorted by hashes and place, those that are settled or equal the one before."""
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        a, b, doc, start, settled = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("a", "b", "doc_id", "start", "settled"))
+        repeat = settled.copy()
+        repeat[1:] |= (a[1:] == a[:-1]) & (b[1:] == b[:-1])
+        repeat[0] |= last == (a[0], b[0])
+        last = a[-1], b[-1]
+        yield pa.RecordBatch.from_arrays([pa.array(doc[repeat]), pa.array(start[repeat]), pa.array(np.ones(repeat.sum(), np.int64))], ["doc_id", "start", "n"])
+
+
 def common_extension(sums: np.ndarray, a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
     """How many bytes from positions ``a`` and ``b`` agree, up to ``most``, by binary search over prefix hashes."""
     low = np.where(spans(sums, a, a + most) == spans(sums, b, b + most), most, 0)
@@ -280,10 +316,16 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     spread = F.when(F.col("same") == 0, F.xxhash64("doc_id", "start")).otherwise(F.col("marker"))
     found = checkpointed(stretches.repartition(spread).sortWithinPartitions("marker", "same", "doc_id", "start")
                          .mapInArrow(_compared, _FOUND))
-    open_ = found.where("open").groupBy("doc_id").agg(F.collect_list(F.struct("marker", "start", "n")).alias("open"))
-    edges = (docs.join(open_, "doc_id").mapInArrow(_cut_out(length), "marker long, doc_id long, start long, bytes binary")
-             .repartition("marker").sortWithinPartitions("marker")
+    edges = found.where("open")
+    large = edges.groupBy("marker").agg(F.sum(F.col("n") + length - 1).alias("size")).where(F.col("size") > HELD).select("marker", F.lit(True).alias("large"))
+    open_ = (edges.join(broadcast_if_small(large, 16), "marker", "left")
+             .groupBy("doc_id").agg(F.collect_list(F.struct("marker", F.coalesce("large", F.lit(False)).alias("large"), "start", "n")).alias("open")))
+    cut = checkpointed(docs.join(open_, "doc_id").mapInArrow(_cut_out(length), "marker long, large boolean, doc_id long, start long, bytes binary"))
+    edges = (cut.where("not large").repartition("marker").sortWithinPartitions("marker")
              .mapInArrow(_suffix_sorted(length), "doc_id long, start long, n long"))
+    strings = cut.where("large").mapInArrow(_strings(length), "a long, b long, doc_id long, start long, settled boolean")
+    edges = edges.union(strings.repartition(F.when(F.col("settled"), F.xxhash64("doc_id", "start")).otherwise(F.col("a")))
+                        .sortWithinPartitions("a", "b", "doc_id", "start").mapInArrow(_later, "doc_id long, start long, n long"))
     repeats = checkpointed(found.where("not open").select("doc_id", "start", "n").union(edges))
     ends = F.struct("start", (F.col("start") + F.col("n") + length - 1).alias("end"))
     return (repeats.groupBy("doc_id").agg(F.collect_list(ends).alias("spans"))

@@ -72,9 +72,9 @@ def test_near_misses_stay_out_of_a_group_of_near_copies(spark):
     assert {r.doc_id: r.component_id for r in got} == expected
 
 
-def test_repeated_passages(docs):
+def without_repeats(texts):
     seen, expected = set(), {}
-    for i, text in sorted(texts_of(docs).items()):
+    for i, text in sorted(texts.items()):
         data = text.encode()
         gone = bytearray(len(data))
         for k in range(len(data) - 99):
@@ -82,12 +82,40 @@ def test_repeated_passages(docs):
                 gone[k: k + 100] = b"\1" * 100
             seen.add(data[k: k + 100])
         expected[i] = bytes(b for b, g in zip(data, gone) if not g)
+    return expected
+
+
+def test_repeated_passages(docs):
+    expected = without_repeats(texts_of(docs))
     assert {r.doc_id: bytes(r.kept) for r in repeated_passages.remove_repeats(docs).collect()} == expected
     whole = repeated_passages.cleaned_texts(docs)
     assert whole.columns == docs.columns
     assert {r.doc_id: r.text for r in whole.collect()} == {i: t.decode("utf-8", "ignore") for i, t in expected.items()}
 
 
+def test_no_task_sorts_all_surroundings_of_a_frequent_line(spark, monkeypatch):
+    rng, most, suffix_sorted = random.Random(9), 20_000, repeated_passages._suffix_sorted
+    line, passage = prose(rng, 12)[:90], prose(rng, 20)[:120]
+    texts = {i: f"{prose(rng, 20)}\n{(line, passage)[i % 3 == 0]}\n{prose(rng, 20)}" for i in range(600)}
+
+    def watched(length):
+        def run(batches):
+            def seen():
+                sizes = {}
+                for batch in batches:
+                    for marker, data in zip(batch.column("marker").to_pylist(), batch.column("bytes").to_pylist()):
+                        sizes[marker] = sizes.get(marker, 0) + len(data)
+                        assert sizes[marker] <= most
+                    yield batch
+            return suffix_sorted(length)(seen())
+        return run
+
+    monkeypatch.setattr(repeated_passages, "HELD", most)
+    monkeypatch.setattr(repeated_passages, "_suffix_sorted", watched)
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: bytes(r.kept) for r in repeated_passages.remove_repeats(frame).collect()} == without_repeats(texts)
+
+
 def test_suffix_sort_orders_suffixes():
     from reelrank.llm.texthash import prefix_sums
 
