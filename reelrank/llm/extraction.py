@@ -25,6 +25,10 @@ NOISE_TAGS = frozenset("nav header footer aside form button select textarea nosc
 NOISE_CLASS = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|header|masthead|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|"
     r"related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+#: Names that tell of a page's layout or of an article's own heading, though they hold a word of the above.
+LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:(?:has|no|with|without)[_-][\w-]+|(?:article|entry|post|story|content)[_-]+header)(?=$|[\s_-])", re.IGNORECASE)
+#: Parts that can outgrow the article, so that their size does not speak for them.
+LONG = re.compile(r"(?:^|[\s_-])(?:comments?|related)(?:$|[\s_-])", re.IGNORECASE)
 #: Elements within a block; they part no words.
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 #: Elements without an end tag.
@@ -36,23 +40,50 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL | re.IGNORECASE)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _MAIN = ("article", "main")
+_WHOLE = ("html", "body", *_MAIN)
+
+
+class _Named:
+    """An element whose class or id says noise, within others of the kind; the words in it, in all and as labelled main text, may show a wrapper."""
+
+    def __init__(self, outer: _Named | None, long: bool):
+        self.outer, self.long, self.words, self.main = outer, long, 0, 0
+
+    def noise(self, words: int, main: int) -> bool:
+        """Whether it or one around it is noise on a page of so many words and labelled ones."""
+        if main:
+            wraps = self.main == main if self.long else 2 * self.main > main
+        else:
+            wraps = not self.long and 2 * self.words > words
+        return not wraps or self.outer is not None and self.outer.noise(words, main)
 
 
 def blocks(page: str) -> list[tuple[str, str, bool, int]]:
-    """The page's blocks of text in order: element kind, text, inside a labelled main element, tags before it."""
-    out: list[tuple[str, str, bool, int]] = []
-    stack: list[tuple[str, bool]] = []  # open block elements, and whether they or what holds them are noise
+    """The page's blocks of text in order: element kind, text, inside a labelled main element, tags before it.
+
+    A class or id makes no noise of an element that holds most of the labelled main text or, on pages without any, most of the words.
+    """
+    out: list[tuple[str, str, bool, int, _Named | None]] = []
+    stack: list[tuple[str, bool, _Named | None]] = []  # open block elements, whether they or what holds them are noise by tag, and the innermost by name
+    words = main = 0
     parts: list[str] = []
     at = tags = before = links = linked = 0
 
     def close() -> None:
-        nonlocal parts, before, linked
+        nonlocal parts, before, linked, words, main
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             noise = bool(stack) and stack[-1][1]
             kind = "noise" if noise else "a" if 2 * linked > len(text) else stack[-1][0] if stack else "body"
-            out.append((kind, text, any(name in _MAIN for name, _ in stack), tags - before))
+            named = stack[-1][2] if stack else None
+            inside = any(x[0] in _MAIN for x in stack)
+            out.append((kind, text, inside, tags - before, named))
             before = tags
+            if not noise:
+                n = text.count(" ") + 1
+                words, main = words + n, main + n * inside
+                while named:
+                    named.words, named.main, named = named.words + n, named.main + n * inside, named.outer
         parts, linked = [], 0
 
     for token in _TOKEN.finditer(page):
@@ -70,7 +101,7 @@ def blocks(page: str) -> list[tuple[str, str, bool, int]]:
         elif name in INLINE:
             links = max(0, links + (-1 if ends else 1)) if name == "a" else links
         elif ends:
-            if any(x == name for x, _ in stack):
+            if any(x[0] == name for x in stack):
                 close()
                 while stack.pop()[0] != name:
                     pass
@@ -80,11 +111,15 @@ def blocks(page: str) -> list[tuple[str, str, bool, int]]:
             if stack and stack[-1][0] in ("p", "h1", "h2", "h3", "h4", "h5", "h6") or stack and stack[-1][0] == name and name in ("li", "dt", "dd", "tr", "td", "th", "option"):
                 stack.pop()  # these end where the next block starts
             if name not in VOID:
-                noise = name in NOISE_TAGS or "=" in token[4] and any(NOISE_CLASS.search(a or b or c) for a, b, c in _NAMED.findall(token[4]))
-                stack.append((name, noise or bool(stack) and stack[-1][1]))
+                noise, named = stack[-1][1:] if stack else (False, None)
+                if name not in _WHOLE and "=" in token[4]:
+                    names = [LAYOUT.sub(" ", a or b or c) for a, b, c in _NAMED.findall(token[4])]
+                    if any(map(NOISE_CLASS.search, names)):
+                        named = _Named(named, any(map(LONG.search, names)))
+                stack.append((name, noise or name in NOISE_TAGS, named))
     parts.append(page[at:])
     close()
-    return out
+    return [("noise" if named and named.noise(words, main) else kind, text, inside, tags) for kind, text, inside, tags, named in out]
 
 
 def best_region(scores: list[float]) -> tuple[int, int]:

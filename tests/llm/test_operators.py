@@ -262,6 +262,18 @@ def test_extraction_leaves_page_furniture_out(spark):
     assert got[2] == got[3] == "" and got[4] == "plain text <b>"
 
 
+def test_extraction_reads_pages_whose_wrappers_are_named_for_their_layout():
+    text = '<div class="article-header"><h1>A head line of some words</h1></div><p>One two three four five six seven</p>'
+    aside = '<div class="sidebar"><p>Not this</p></div>'
+    wrappers = ['<body class="has-sidebar">{}</body>', '<body class="sidebar">{}</body>', '<body><div class="no-sidebar">{}</div></body>',
+                '<div id="social"><div class="menu widget">{}</div></div>', '<div class="related"><article class="share">{}</article></div>', "<main id=banner>{}</main>"]
+    for wrapper in wrappers:
+        assert extraction.main_text(wrapper.format(text + aside), {}) == "A head line of some words One two three four five six seven", wrapper
+    comments = f'<section id="comments"><p>{"Nice words " * 20}</p></section>'  # made up
+    for page in (text + comments, f"<article>{text}</article>" + comments):
+        assert extraction.main_text(page, {}) == "A head line of some words One two three four five six seven"
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(40, 16))
