@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 #: Pages learnt from, chosen by a hash of their ids.
 SAMPLE = 5000
 #: Elements whose text never belongs to an article, wherever they stand.
-NOISE_TAGS = frozenset("nav header footer aside form button select textarea noscript template iframe svg head title dialog menu figcaption".split())
+NOISE_TAGS = frozenset("nav header footer aside form button select textarea noscript template iframe svg head title dialog menu".split())
 #: Words in a class or id that mark such an element.
 NOISE_CLASS = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|header|masthead|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|"

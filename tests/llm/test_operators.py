@@ -269,6 +269,7 @@ def test_extraction_reads_pages_whose_wrappers_are_named_for_their_layout():
                 '<div id="social"><div class="menu widget">{}</div></div>', '<div class="related"><article class="share">{}</article></div>', "<main id=banner>{}</main>"]
     for wrapper in wrappers:
         assert extraction.main_text(wrapper.format(text + aside), {}) == "A head line of some words One two three four five six seven", wrapper
+    assert "a caption" in extraction.main_text(f"{text}<figure><figcaption>Here a caption</figcaption></figure><p>Eight nine ten eleven", {})
     comments = f'<section id="comments"><p>{"Nice words " * 20}</p></section>'  # made up
     for page in (text + comments, f"<article>{text}</article>" + comments):
         assert extraction.main_text(page, {}) == "A head line of some words One two three four five six seven"
