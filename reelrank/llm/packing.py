@@ -4,7 +4,8 @@ Each document's tokens are cut into pieces whose lengths are the powers of two
 in the binary form of its length, the longest first and at most ``SEQUENCE``.
 Every piece is a training sequence of its own: pieces of equal length form a
 bucket from which batches are drawn, so nothing is padded and no sequence
-crosses documents. The cut needs no other document, so nothing is shuffled.
+crosses documents. The cut needs no other document, so nothing is shuffled; each
+partition holds its part of every bucket in one run, the shortest pieces first.
 """
 
 from __future__ import annotations
@@ -127,6 +128,6 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, longest: int = SEQUEN
                     ["doc_id", "start", "length", "doc_tokens", "ids"])
 
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    pieces = docs.mapInArrow(run, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    pieces = docs.mapInArrow(run, "doc_id long, start long, length long, doc_tokens long, ids binary").sortWithinPartitions("length")
     return pieces.select("doc_id", "start", "length", "doc_tokens", F.monotonically_increasing_id().alias("sequence_id"),
                          F.lit(0).cast("long").alias("offset"), "ids")

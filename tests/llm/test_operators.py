@@ -226,6 +226,8 @@ def test_packing_cuts_every_document_into_powers_of_two(spark, docs, odd_texts):
     frame = docs.select("doc_id", "text").union(spark.createDataFrame([(1000 + i, t) for i, t in enumerate(odd_texts)], "doc_id long, text string"))
     pieces = packing.pack(frame, bpe.read_tokenizer(path)).collect()
     assert len({p.sequence_id for p in pieces}) == len(pieces)
+    in_order = [(p.sequence_id >> 33, p.length) for p in sorted(pieces, key=lambda p: p.sequence_id)]  # partition and bucket
+    assert in_order == sorted(in_order)
     by_doc = {}
     for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
         assert p.length & (p.length - 1) == 0 and p.length <= 2048 and p.offset == 0
