@@ -62,17 +62,28 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(scratch_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a Parquet table in the shared scratch folder and read it back.
+class ScratchTable:
+    """``df`` written as a Parquet table to a new folder of the shared scratch root, and read back.
 
     This cuts the lineage (a lost executor recomputes from the table, not from
     the sources) and, unlike an RDD checkpoint, keeps file statistics for join
-    planning, columnar reads and filter pushdown. Each call writes a new folder,
-    which is deleted when the session's process ends.
+    planning, columnar reads and filter pushdown. The folder is deleted when the
+    session's process ends, or by ``delete`` as soon as nothing reads it any more.
     """
-    spark = df.sparkSession
-    location = scratch_dir(spark, "table")
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
-    df.write.mode("errorifexists").parquet(location)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
-    return spark.read.schema(df.schema).parquet(location)
+
+    def __init__(self, df: DataFrame, partition_by: tuple[str, ...] = ()):
+        spark = df.sparkSession
+        location = scratch_dir(spark, "table")
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+        self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(location)
+        self._fs.deleteOnExit(self._path)
+        self.df = spark.read.schema(df.schema).parquet(location)
+
+    def delete(self) -> None:
+        self._fs.delete(self._path, True)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` as a scratch table that stays until the session's process ends."""
+    return ScratchTable(df).df
