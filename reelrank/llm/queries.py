@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import bpe, chat, extraction, language, lattice, near_duplicates, packing, quality, repeated_passages, site_lines
+from reelrank.llm import (bpe, chat, conversation_repair, extraction, language, lattice, near_duplicates, packing, phrases, quality, repeated_passages,
+                          site_lines, url_rules)
 from reelrank.sources.tables import table_location
 
 
@@ -87,3 +88,34 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     pages = _read(spark, root, "pages")
     found = extraction.extract_main_text(pages, extraction.learn_weights(pages))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return phrases.collocations(_read(spark, root, "documents"))
+
+
+#: Sites and site sections with their verdicts, as host and start of the path.
+LISTED_SITES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's url is allowed or blocked, and by which entry of the list."""
+    listed = spark.createDataFrame(LISTED_SITES, "host string, path string, verdict string")
+    return url_rules.judge_urls(_read(spark, root, "pages"), listed)
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What was wrong with each of ``conversations(conv_id)`` and how its ``turns`` were repaired; one without turns counts as empty."""
+    found = conversation_repair.summarize_repairs(conversation_repair.repair_conversations(turns))
+    ids = conversations.select(F.col("conv_id").cast("long").alias("id")).distinct()
+    joined = ids.join(found, F.col("id").eqNullSafe(F.col("conv_id")), "left")
+    digest = F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return joined.select(F.col("id").alias("conv_id"), *counts, F.coalesce("audit", F.lit("")).alias("audit"), digest)
