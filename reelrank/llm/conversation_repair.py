@@ -29,6 +29,13 @@ ENDS, BLANK = ".!?", " \t\n\x0b\f\r"
 _START, _SYSTEM, _USER, _ASSISTANT = range(4)
 _AFTER = {(_START, "s"): _SYSTEM, (_START, "u"): _USER, (_SYSTEM, "u"): _USER, (_ASSISTANT, "u"): _USER, (_USER, "a"): _ASSISTANT}
 _SOUND = (_START, _ASSISTANT)
+# What a way at the first place pays at most to go on as one at the second could: by inserts, or by deleting a later system turn.
+_CATCH_UP = {
+    (_START, _SYSTEM): 0, (_START, _USER): COSTS["insert"], (_START, _ASSISTANT): 0,
+    (_SYSTEM, _START): 2 * COSTS["insert"], (_SYSTEM, _USER): COSTS["insert"], (_SYSTEM, _ASSISTANT): 2 * COSTS["insert"],
+    (_USER, _START): COSTS["insert"] + COSTS["delete"], (_USER, _SYSTEM): COSTS["insert"], (_USER, _ASSISTANT): COSTS["insert"],
+    (_ASSISTANT, _START): COSTS["delete"], (_ASSISTANT, _SYSTEM): 0, (_ASSISTANT, _USER): COSTS["insert"],
+}
 _ROWS = 4096
 
 EDITS = "conv_id long, turn long, fault string, old_role string, edit string, role string, text string"
@@ -97,9 +104,15 @@ class _Search:
         self.ways = [(_START, 0, self.root)]  # in the order of their initials
 
     def _advance(self, found: dict[int, tuple]) -> Iterator[_Edit]:
-        """Replace the survivors by the best ways found, and give out the edits that all of them share."""
+        """Replace the survivors by the best ways found, and give out the edits that all of them share.
+
+        A way that another one beats whatever follows does not survive.
+        """
+        beaten = [place for place, way in found.items() if any(found[q][0] + _CATCH_UP[q, place] < way[0] for q in found if q != place)]
         ways = []
         for place, (cost, _, _, edits, row, step) in sorted(found.items(), key=lambda kv: kv[1][1:3]):
+            if place in beaten:
+                continue
             for edit, role in edits:
                 step = _Edit(step, edit, role, row if edit != "insert" else None)
             step.survivors += 1
