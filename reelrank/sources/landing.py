@@ -10,21 +10,55 @@ field that does not parse.
 Parsing is a filter and a projection over the lines, so it runs fully
 distributed with no shuffle. Validity is decided by one regex over the whole
 line (see ``line_pattern``), so the filter does not repeat the field parsing.
+
+``read_text_lines`` gives that table for raw text files. A large file is read by
+several tasks, each a split of it; lines are numbered within their split, and the
+numbers of lines in the splits before are added.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import field, line_pattern, parse_decimal, parse_long, split_line
+from reelrank.operators.joins import broadcast_if_small
 from reelrank.schemas import FILM_TEXT_FIELDS
+from reelrank.session import checkpointed
 
 REJECT_COLUMNS = ["source", "file_name", "line_no", "value", "reason"]
 
 
+def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the text files below ``folder``: file_name (relative to it), line_no from 1, value.
+
+    Only a line feed ends a line. The files are read once: the lines are stored with
+    their split and place in it, so that a repeated task cannot number them anew.
+    """
+    text = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+            .select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"),
+                    F.monotonically_increasing_id().alias("place")))
+    lines = checkpointed(text)
+    splits = lines.groupBy("path", "split").agg(F.count("*").alias("n"), F.min("place").alias("first"))
+    before = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("path", "split", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    base = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    root = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(base).toUri().getPath().rstrip("/")
+    # paths are uris: percent-encoded, with a scheme and possibly a host in front
+    path = F.url_decode(F.replace(F.regexp_replace("path", "^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    return (lines.join(broadcast_if_small(starts, 512), ["path", "split"])
+            .select(F.substr(path, F.lit(len(root) + 2)).alias("file_name"), (F.col("place") + F.col("shift")).alias("line_no"), "value"))
+
+
+def read_landing_files(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """The lines of all landing files, with their ``source`` (film, rating or tag), given the folder of each source."""
+    found = [read_text_lines(spark, folder).select(F.lit(source).alias("source"), "file_name", "line_no", "value") for source, folder in folders.items()]
+    return reduce(DataFrame.unionByName, found)
+
+
 @dataclass(frozen=True)
 class LineFormat:
     """How one kind of landing line is laid out."""
