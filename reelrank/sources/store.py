@@ -9,6 +9,8 @@ table may be rewritten from itself: the new version goes to a new folder.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 
 VERSION_PREFIX = "v="
@@ -66,3 +68,31 @@ def read_stored(spark: SparkSession, location: str, schema=None, fmt: str = "par
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(version)
+
+
+@dataclass(frozen=True)
+class Connector:
+    """Tables in any storage format or connector that the session knows.
+
+    File formats keep tables as versioned folders below ``location``. Other
+    connectors get the table's name as the option ``table_option`` (``dbtable`` for
+    JDBC, ``collection`` for MongoDB) and replace the table themselves.
+    """
+
+    fmt: str
+    options: dict[str, str] = field(default_factory=dict)
+    location: str | None = None
+    table_option: str = "dbtable"
+
+    def write(self, df: DataFrame, name: str) -> None:
+        """Store ``df`` as table ``name``, replacing its previous contents."""
+        if self.location:
+            replace_table(df, f"{self.location.rstrip('/')}/{name}", self.fmt, options=self.options)
+        else:
+            df.write.format(self.fmt).options(**self.options, **{self.table_option: name}).mode("overwrite").save()
+
+    def read(self, spark: SparkSession, name: str, schema) -> DataFrame | None:
+        """The stored table, or None when files of it were never written."""
+        if self.location:
+            return read_stored(spark, f"{self.location.rstrip('/')}/{name}", schema, self.fmt)
+        return spark.read.format(self.fmt).schema(schema).options(**self.options, **{self.table_option: name}).load()

@@ -30,15 +30,23 @@ def read_location(spark: SparkSession, location: str, schema, fmt: str = "parque
 
 
 class Tables:
-    """Lazy accessor for the tables of one table set: ``Tables(spark, root).film_ratings``."""
+    """Lazy accessor for the tables of one table set: ``Tables(spark, root).film_ratings``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``stored`` tables take the place of those below ``root``. Jobs accept such a set
+    wherever they take a root, so that a job can read what earlier ones stored. A
+    stored table is one fixed version, so all jobs given the set read the same rows.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | Tables, stored: dict[str, DataFrame] | None = None):
         self.spark = spark
-        self.root = root
+        self.root = root.root if isinstance(root, Tables) else root
+        self.stored = {**(root.stored if isinstance(root, Tables) else {}), **(stored or {})}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in schemas.TABLES:
             raise AttributeError(name)
+        if name in self.stored:
+            return self.stored[name]
         return read_table(self.spark, self.root, name)
 
     def location(self, name: str) -> str:
