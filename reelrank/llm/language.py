@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelrank.llm.texthash import text_blocks
+from reelrank.llm.texthash import frugal, text_blocks
 
 #: Bytes of an n-gram and slots of the filters (a power of two).
 GRAM, SLOTS = 4, 1 << 20
@@ -99,7 +99,7 @@ def learn_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Langua
 
     sampled = {lang: min(per_language, n) for lang, n in counts.items()}
     least = F.array(*(F.lit(max(1.0, SHARE * sampled[lang])) for lang in languages))
-    slots = (sample.mapInArrow(grams, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    slots = (sample.mapInArrow(frugal(grams), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
              .select("n", (F.col("key") % SLOTS).alias("slot"), F.floor(F.col("key") / SLOTS).cast("int").alias("lang"))
              .where(F.col("n") >= F.element_at(least, F.col("lang") + 1)).groupBy("slot").agg(F.bit_or(F.expr("shiftleft(1L, lang)")).alias("mask"))
              .toPandas())  # at most SLOTS rows
@@ -138,4 +138,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: bool = False
     kept = ["text", "rest"] if keep else []
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *([F.struct(*spare).alias("rest")] if keep else []))
     schema = T.StructType().add("doc_id", "long").add("lang_pred", "string").add("score", "double")
-    return docs.mapInArrow(run, T.StructType(schema.fields + [docs.schema[c] for c in kept]))
+    return docs.mapInArrow(frugal(run), T.StructType(schema.fields + [docs.schema[c] for c in kept]))

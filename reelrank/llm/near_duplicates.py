@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.components import connected_components
-from reelrank.llm.texthash import mixed, shingle_sets, text_blocks
+from reelrank.llm.texthash import frugal, mixed, shingle_sets, text_blocks
 from reelrank.session import checkpointed
 
 #: Values kept of each set.
@@ -101,15 +101,45 @@ def _incidence(lists: pa.ListArray, values: np.ndarray) -> np.ndarray:
     return found
 
 
+class _Joined:
+    """Which components links have joined so far."""
+
+    def __init__(self):
+        self.of: dict[int, int] = {}
+
+    def root(self, x: int) -> int:
+        while (up := self.of.get(x, x)) != x:
+            self.of[x] = x = self.of.get(up, up)
+        return x
+
+    def apart(self, links: np.ndarray, parts: np.ndarray) -> np.ndarray:
+        """Those of ``links`` whose ends are not joined; ``parts`` holds the components of both ends."""
+        roots = [[self.root(x) for x in side] for side in parts.tolist()]
+        return links[:, np.not_equal(*np.array(roots, np.int64).reshape(2, -1))]
+
+    def join(self, links: np.ndarray, parts: np.ndarray) -> np.ndarray:
+        """Join the ends of all ``links``; returns as many of these as that takes."""
+        kept = []
+        for i in np.unique(parts, axis=1, return_index=True)[1].tolist():
+            x, y = (self.root(int(part)) for part in parts[:, i])
+            if x != y:
+                self.of[x] = y
+                kept.append(i)
+        return links[:, kept]
+
+
 def _met(percent: int):
-    """Near duplicates among the members of two blocks of one list that are in different components.
+    """Links between members of two blocks of one list that join different components.
 
     Jaccard distances obey the triangle inequality, so texts at too different distances from
-    their list's head are no pair. Sets hold half hashes, so a pair short of a few shared ones passes too.
+    their list's head are no pair. All others are compared by their full sets of half hashes.
+    These may agree by chance a few times, so ``sure`` tells pairs that are alike without these
+    from those to be confirmed. A group of near copies gives no more sure links than it has
+    members, and nothing that they join is left to confirm.
     """
     def run(batches):
         for batch in batches:
-            pairs = [np.zeros((2, 0), np.int64)]
+            sure, doubtful = [np.zeros((2, 0), np.int64)], [np.zeros((2, 0), np.int64)]
             for blocks in zip(batch.column("x"), batch.column("y")):
                 x, y = (dict(zip([f.name for f in b.type.value_type], b.values.flatten())) for b in blocks)
                 (rep_x, rep_y), (part_x, part_y), (n_x, n_y), (near_x, near_y) = (
@@ -123,11 +153,15 @@ def _met(percent: int):
                 common = np.zeros(fits.shape)
                 for i in range(0, len(both), COLUMNS):
                     common += _incidence(x["shingles"], both[i: i + COLUMNS]) @ _incidence(y["shingles"], both[i: i + COLUMNS]).T
-                at_x, at_y = np.nonzero(fits & (common * 1.001 + 2 >= percent * (n_x + n_y) / (100 + percent)))
-                a, b = rep_x[at_x, 0], rep_y[0, at_y]
-                pairs.append(np.array([np.minimum(a, b), np.maximum(a, b)]))
-            a, b = np.concatenate(pairs, axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                needed = percent * (n_x + n_y) / (100 + percent)
+                joined = _Joined()
+                for found, rest in ((sure, common * 0.999 - 2 >= needed), (doubtful, common * 1.001 + 2 >= needed)):
+                    at_x, at_y = np.nonzero(fits & rest)
+                    links, parts = np.array([rep_x[at_x, 0], rep_y[0, at_y]]), np.array([part_x[at_x, 0], part_y[0, at_y]])
+                    found.append(joined.join(links, parts) if found is sure else joined.apart(links, parts))
+            a, b = np.concatenate([*sure, *doubtful], axis=1)
+            n_sure = sum(links.shape[1] for links in sure)
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(np.arange(len(a)) < n_sure)], ["a", "b", "sure"])
     return run
 
 
@@ -148,7 +182,7 @@ def _lists(docs: DataFrame, width: int, least: float) -> tuple[DataFrame, DataFr
 
     Two documents that have the part ``least`` of their sketches in common meet in a list.
     """
-    prints = checkpointed(docs.mapInArrow(_prints(width), _PRINTS))
+    prints = checkpointed(docs.mapInArrow(frugal(_prints(width)), _PRINTS))
     reps = checkpointed(
         prints.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
         .agg(F.min(F.struct("doc_id", "sketch")).alias("first"))
@@ -219,7 +253,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         return (candidates.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
                 .select("a", "b", "text_a", "text_b")
-                .mapInArrow(_shared(width), "a long, b long, n_both long, n_union long"))
+                .mapInArrow(frugal(_shared(width)), "a long, b long, n_both long, n_union long"))
 
     linked = F.expr(f"100 * n_both >= {percent} * n_union")
     pair = F.least("head", "rep").alias("a"), F.greatest("head", "rep").alias("b")
@@ -237,7 +271,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     members = checkpointed(
         members.join(several, "key").select("*", *pair)
         .join(with_heads.select("a", "b", (F.col("n_both") / F.col("n_union")).alias("to_head")), ["a", "b"], "left"))
-    sets = texts.join(members.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(_sets(width), "rep long, shingles array<int>")
+    sets = texts.join(members.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(frugal(_sets(width)), "rep long, shingles array<int>")
     blocks = checkpointed(
         members.join(sets, "rep")
         .groupBy("key", (F.col("component") == F.col("largest")).alias("main"), F.pmod(F.xxhash64("rep"), F.ceil(F.col("n") / BLOCK)).alias("block"))
@@ -245,8 +279,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     x, y = blocks.where("not main").alias("x"), blocks.alias("y")
     across = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("y.main") | (F.col("x.block") <= F.col("y.block"))))
               .select(F.col("x.members").alias("x"), F.col("y.members").alias("y"))
-              .mapInArrow(_met(percent), "a long, b long").where("a != b").distinct())
-    groups = checkpointed(connected_components(links.union(compared(across).where(linked).select("a", "b"))))
+              .mapInArrow(frugal(_met(percent)), "a long, b long, sure boolean").distinct())
+    across = checkpointed(across)
+    links = links.union(across.where("sure").select("a", "b")).union(compared(across.where("not sure")).where(linked).select("a", "b"))
+    groups = checkpointed(connected_components(links))
 
     found = prints.drop("sketch").join(_classes(reps, groups), ["set_a", "set_b", "n_shingles"], "left")
     component = F.coalesce("component_id", "doc_id")

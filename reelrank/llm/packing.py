@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.bpe import byte_characters
+from reelrank.llm.texthash import frugal
 
 #: Longest sequence, a power of two.
 SEQUENCE = 2048
@@ -128,6 +129,6 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, longest: int = SEQUEN
                     ["doc_id", "start", "length", "doc_tokens", "ids"])
 
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    pieces = docs.mapInArrow(run, "doc_id long, start long, length long, doc_tokens long, ids binary").sortWithinPartitions("length")
+    pieces = docs.mapInArrow(frugal(run), "doc_id long, start long, length long, doc_tokens long, ids binary").sortWithinPartitions("length")
     return pieces.select("doc_id", "start", "length", "doc_tokens", F.monotonically_increasing_id().alias("sequence_id"),
                          F.lit(0).cast("long").alias("offset"), "ids")

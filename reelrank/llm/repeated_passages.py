@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelrank.llm.texthash import mixed, prefix_sums, spans, text_blocks
+from reelrank.llm.texthash import frugal, mixed, prefix_sums, spans, text_blocks
 from reelrank.operators.joins import broadcast_if_small
 from reelrank.session import checkpointed
 
@@ -312,24 +312,24 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     texts are empty, and texts under ``length`` bytes have no repeats.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text is not null")
-    stretches = docs.mapInArrow(_stretches(length), "doc_id long, start long, n long, marker long, same long")
+    stretches = docs.mapInArrow(frugal(_stretches(length)), "doc_id long, start long, n long, marker long, same long")
     spread = F.when(F.col("same") == 0, F.xxhash64("doc_id", "start")).otherwise(F.col("marker"))
     found = checkpointed(stretches.repartition(spread).sortWithinPartitions("marker", "same", "doc_id", "start")
-                         .mapInArrow(_compared, _FOUND))
+                         .mapInArrow(frugal(_compared), _FOUND))
     edges = found.where("open")
     large = edges.groupBy("marker").agg(F.sum(F.col("n") + length - 1).alias("size")).where(F.col("size") > HELD).select("marker", F.lit(True).alias("large"))
     open_ = (edges.join(broadcast_if_small(large, 16), "marker", "left")
              .groupBy("doc_id").agg(F.collect_list(F.struct("marker", F.coalesce("large", F.lit(False)).alias("large"), "start", "n")).alias("open")))
-    cut = checkpointed(docs.join(open_, "doc_id").mapInArrow(_cut_out(length), "marker long, large boolean, doc_id long, start long, bytes binary"))
+    cut = checkpointed(docs.join(open_, "doc_id").mapInArrow(frugal(_cut_out(length)), "marker long, large boolean, doc_id long, start long, bytes binary"))
     edges = (cut.where("not large").repartition("marker").sortWithinPartitions("marker")
-             .mapInArrow(_suffix_sorted(length), "doc_id long, start long, n long"))
-    strings = cut.where("large").mapInArrow(_strings(length), "a long, b long, doc_id long, start long, settled boolean")
+             .mapInArrow(frugal(_suffix_sorted(length)), "doc_id long, start long, n long"))
+    strings = cut.where("large").mapInArrow(frugal(_strings(length)), "a long, b long, doc_id long, start long, settled boolean")
     edges = edges.union(strings.repartition(F.when(F.col("settled"), F.xxhash64("doc_id", "start")).otherwise(F.col("a")))
-                        .sortWithinPartitions("a", "b", "doc_id", "start").mapInArrow(_later, "doc_id long, start long, n long"))
+                        .sortWithinPartitions("a", "b", "doc_id", "start").mapInArrow(frugal(_later), "doc_id long, start long, n long"))
     repeats = checkpointed(found.where("not open").select("doc_id", "start", "n").union(edges))
     ends = F.struct("start", (F.col("start") + F.col("n") + length - 1).alias("end"))
     return (repeats.groupBy("doc_id").agg(F.collect_list(ends).alias("spans"))
-            .mapInArrow(_merged, "doc_id long, spans array<struct<start:long,end:long>>"))
+            .mapInArrow(frugal(_merged), "doc_id long, spans array<struct<start:long,end:long>>"))
 
 
 def _merged(batches):
@@ -373,7 +373,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     joined = docs.join(repeated_spans(docs, length), "doc_id", "left").select("doc_id", "text", "spans")
-    return joined.mapInArrow(_without(False), "doc_id long, spans array<struct<start:long,end:long>>, kept binary")
+    return joined.mapInArrow(frugal(_without(False)), "doc_id long, spans array<struct<start:long,end:long>>, kept binary")
 
 
 def cleaned_texts(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -384,5 +384,5 @@ def cleaned_texts(docs: DataFrame, length: int = 100) -> DataFrame:
     rest = F.struct(*(c for c in docs.columns if c != "text")).alias("rest")
     cut = repeated_spans(docs, length).withColumnRenamed("doc_id", "of")
     rows = docs.select(rest, F.col("text").cast("string")).join(cut, F.col("rest.doc_id") == F.col("of"), "left").select("rest", "text", "spans")
-    found = rows.mapInArrow(_without(True), T.StructType([rows.schema["rest"], rows.schema["text"]]))
+    found = rows.mapInArrow(frugal(_without(True)), T.StructType([rows.schema["rest"], rows.schema["text"]]))
     return found.select(*("text" if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns))

@@ -7,6 +7,7 @@ range ``[s, e)`` at a constant cost, wherever the range starts.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -54,6 +55,26 @@ def spans(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return (sums[end] - sums[start]) * inverse[start]
 
 
+def release_memory() -> None:
+    """Give memory that is free, but kept for later, back to the system."""
+    pa.default_memory_pool().release_unused()
+    libc = ctypes.CDLL(None)
+    if hasattr(libc, "malloc_trim"):
+        libc.malloc_trim(0)
+
+
+def frugal(run):
+    """``run`` for ``mapInArrow``; when a task ends, the memory that it freed goes back to the system.
+
+    Python workers live on between tasks, and would otherwise keep the most that any of them needed.
+    """
+    def task(batches):
+        yield from run(batches)
+        release_memory()
+
+    return task
+
+
 def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string column into blocks ``(first row, bytes, offsets)``; nulls are empty texts."""
     if isinstance(column, pa.ChunkedArray):
