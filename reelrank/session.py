@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import tempfile
 import uuid
@@ -62,6 +63,17 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(scratch_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let executors delete the shuffle files of finished steps now.
+
+    Spark deletes them once the driver's JVM has collected the plans that wrote them,
+    which a driver with little to do may put off for half an hour. Call it in long jobs
+    after a step whose result is stored.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 class ScratchTable:
     """``df`` written as a Parquet table to a new folder of the shared scratch root, and read back.
 
