@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.components import connected_components
 from reelrank.llm.texthash import frugal, mixed, shingle_sets, text_blocks
-from reelrank.session import checkpointed
+from reelrank.session import checkpointed, release_shuffles
 
 #: Values kept of each set.
 SKETCH = 64
@@ -247,6 +247,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     least = percent / 100 - MARGIN
     prints, reps, listed = _lists(docs, width, least)
+    release_shuffles(docs.sparkSession)
     texts = checkpointed(docs.join(listed.select(F.col("rep").alias("doc_id")).distinct(), "doc_id"))
 
     def compared(candidates: DataFrame) -> DataFrame:
@@ -258,6 +259,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     linked = F.expr(f"100 * n_both >= {percent} * n_union")
     pair = F.least("head", "rep").alias("a"), F.greatest("head", "rep").alias("b")
     with_heads = checkpointed(compared(_likely(_with_heads(listed), reps, percent, least)))
+    release_shuffles(docs.sparkSession)
     links = with_heads.where(linked).select("a", "b")
     groups = checkpointed(connected_components(links))
 
@@ -276,11 +278,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         members.join(sets, "rep")
         .groupBy("key", (F.col("component") == F.col("largest")).alias("main"), F.pmod(F.xxhash64("rep"), F.ceil(F.col("n") / BLOCK)).alias("block"))
         .agg(F.collect_list(F.struct("rep", "component", "n_shingles", "to_head", "shingles")).alias("members")))
+    release_shuffles(docs.sparkSession)
     x, y = blocks.where("not main").alias("x"), blocks.alias("y")
     across = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("y.main") | (F.col("x.block") <= F.col("y.block"))))
               .select(F.col("x.members").alias("x"), F.col("y.members").alias("y"))
               .mapInArrow(frugal(_met(percent)), "a long, b long, sure boolean").distinct())
     across = checkpointed(across)
+    release_shuffles(docs.sparkSession)
     links = links.union(across.where("sure").select("a", "b")).union(compared(across.where("not sure")).where(linked).select("a", "b"))
     groups = checkpointed(connected_components(links))
 
