@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +26,8 @@ NOISE_TAGS = frozenset("nav header footer aside form button select textarea nosc
 NOISE_CLASS = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|header|masthead|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|"
     r"related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+#: Elements that are text themselves: only a class or id that is such a word as a whole makes them noise.
+TEXT = frozenset("p h1 h2 h3 h4 h5 h6 blockquote figure figcaption pre table".split())
 #: Names that tell of a page's layout or of an article's own heading, though they hold a word of the above.
 LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:(?:has|no|with|without)[_-][\w-]+|(?:article|entry|post|story|content)[_-]+header)(?=$|[\s_-])", re.IGNORECASE)
 #: Parts that can outgrow the article, so that their size does not speak for them.
@@ -36,8 +39,12 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Scores of words in elements that the sample did not show, and of any tag.
 UNSEEN, TAG = {"p": 1.0, "noise": -0.5, "a": -1.0}, -0.5
 
+#: Tags and what is skipped. An unclosed tag ends where the next one starts, so that every match goes on from where the last one ended.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL | re.IGNORECASE)
+    r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*+(?:>.*?(?:</\1\s*+>|\Z)|\Z)|<[!?][^>]*+(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|(?=<)|\Z)", re.DOTALL | re.IGNORECASE)
+#: Character references of more digits than Python reads; no character has such a number.
+_HUGE = re.compile(r"&#[0-9]{4000,};?")
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _MAIN = ("article", "main")
 _WHOLE = ("html", "body", *_MAIN)
@@ -47,45 +54,64 @@ class _Named:
     """An element whose class or id says noise, within others of the kind; the words in it, in all and as labelled main text, may show a wrapper."""
 
     def __init__(self, outer: _Named | None, long: bool):
-        self.outer, self.long, self.words, self.main = outer, long, 0, 0
+        self.outer, self.long, self.words, self.main, self.noise = outer, long, 0, 0, False
 
-    def noise(self, words: int, main: int) -> bool:
-        """Whether it or one around it is noise on a page of so many words and labelled ones."""
+
+def _judge(named: list[_Named], words: int, main: int) -> None:
+    """Tell which of ``named``, outer ones first, are noise or within noise on a page of so many words and labelled ones."""
+    for x in reversed(named):
+        if x.outer:
+            x.outer.words, x.outer.main = x.outer.words + x.words, x.outer.main + x.main
+    for x in named:
         if main:
-            wraps = self.main == main if self.long else 2 * self.main > main
+            wraps = x.main == main if x.long else 2 * x.main > main
         else:
-            wraps = not self.long and 2 * self.words > words
-        return not wraps or self.outer is not None and self.outer.noise(words, main)
+            wraps = not x.long and 2 * x.words > words
+        x.noise = not wraps or x.outer is not None and x.outer.noise
+
+
+def _says_noise(element: str, names: list[str]) -> bool:
+    """Whether the class or id of an element names page furniture."""
+    if element in TEXT:
+        return any((found := NOISE_CLASS.match(word)) and found.end() == len(word) for name in names for word in name.split())
+    return any(map(NOISE_CLASS.search, names))
 
 
 def blocks(page: str) -> list[tuple[str, str, bool, int]]:
     """The page's blocks of text in order: element kind, text, inside a labelled main element, tags before it.
 
     A class or id makes no noise of an element that holds most of the labelled main text or, on pages without any, most of the words.
+    Paragraphs, headings and the like are noise only by a class that is a noise word as a whole: ``ad``, but not ``ad-hoc``.
+    The header of a labelled article belongs to it. Takes time in proportion to the page's length, broken markup included.
     """
     out: list[tuple[str, str, bool, int, _Named | None]] = []
-    stack: list[tuple[str, bool, _Named | None]] = []  # open block elements, whether they or what holds them are noise by tag, and the innermost by name
+    # Open block elements; whether each or what holds it is noise by tag; the innermost one that is named as noise; whether it is in a main element.
+    stack: list[tuple[str, bool, _Named | None, bool]] = []
+    opened: Counter[str] = Counter()
+    all_named: list[_Named] = []
     words = main = 0
     parts: list[str] = []
     at = tags = before = links = linked = 0
 
     def close() -> None:
         nonlocal parts, before, linked, words, main
-        text = " ".join(html.unescape("".join(parts)).split())
+        text = " ".join(html.unescape(_HUGE.sub("\ufffd", "".join(parts))).split())
         if text:
-            noise = bool(stack) and stack[-1][1]
-            kind = "noise" if noise else "a" if 2 * linked > len(text) else stack[-1][0] if stack else "body"
-            named = stack[-1][2] if stack else None
-            inside = any(x[0] in _MAIN for x in stack)
-            out.append((kind, text, inside, tags - before, named))
+            element, noise, named, inside = stack[-1] if stack else ("body", False, None, False)
+            out.append(("noise" if noise else "a" if 2 * linked > len(text) else element, text, inside, tags - before, named))
             before = tags
             if not noise:
                 n = text.count(" ") + 1
                 words, main = words + n, main + n * inside
-                while named:
-                    named.words, named.main, named = named.words + n, named.main + n * inside, named.outer
+                if named:
+                    named.words, named.main = named.words + n, named.main + n * inside
         parts, linked = [], 0
 
+    def leave() -> str:
+        name = stack.pop()[0]
+        opened[name] -= 1
+        return name
+
     for token in _TOKEN.finditer(page):
         if token.start() > at:
             parts.append(page[at: token.start()])
@@ -101,25 +127,29 @@ def blocks(page: str) -> list[tuple[str, str, bool, int]]:
         elif name in INLINE:
             links = max(0, links + (-1 if ends else 1)) if name == "a" else links
         elif ends:
-            if any(x[0] == name for x in stack):
+            if opened[name]:
                 close()
-                while stack.pop()[0] != name:
+                while leave() != name:
                     pass
                 links = 0
         else:
             close()
-            if stack and stack[-1][0] in ("p", "h1", "h2", "h3", "h4", "h5", "h6") or stack and stack[-1][0] == name and name in ("li", "dt", "dd", "tr", "td", "th", "option"):
-                stack.pop()  # these end where the next block starts
+            if stack and (stack[-1][0] in ("p", "h1", "h2", "h3", "h4", "h5", "h6") or stack[-1][0] == name and name in ("li", "dt", "dd", "tr", "td", "th", "option")):
+                leave()  # these end where the next block starts
             if name not in VOID:
-                noise, named = stack[-1][1:] if stack else (False, None)
+                _, noise, named, inside = stack[-1] if stack else ("", False, None, False)
                 if name not in _WHOLE and "=" in token[4]:
                     names = [LAYOUT.sub(" ", a or b or c) for a, b, c in _NAMED.findall(token[4])]
-                    if any(map(NOISE_CLASS.search, names)):
+                    if _says_noise(name, names):
                         named = _Named(named, any(map(LONG.search, names)))
-                stack.append((name, noise or name in NOISE_TAGS, named))
+                        all_named.append(named)
+                own_header = name == "header" and opened["article"] > 0
+                stack.append((name, noise or name in NOISE_TAGS and not own_header, named, inside or name in _MAIN))
+                opened[name] += 1
     parts.append(page[at:])
     close()
-    return [("noise" if named and named.noise(words, main) else kind, text, inside, tags) for kind, text, inside, tags, named in out]
+    _judge(all_named, words, main)
+    return [("noise" if named and named.noise else kind, text, inside, tags) for kind, text, inside, tags, named in out]
 
 
 def best_region(scores: list[float]) -> tuple[int, int]:
@@ -174,7 +204,8 @@ def extract_main_text(pages: DataFrame, weights: dict[str, float]) -> DataFrame:
     """``page_id, url, text`` of ``pages(page_id, url, html)``, from the whole page.
 
     White space within a block is one space, and character references are
-    decoded. Pages without main text, and null ones, give an empty text.
+    decoded. Pages without main text, and null ones, give an empty text. Elements
+    whose class or id names page furniture go, as ``blocks`` describes.
     """
     def run(batches):
         for batch in batches:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -277,6 +278,21 @@ def test_extraction_reads_pages_whose_wrappers_are_named_for_their_layout():
         assert extraction.main_text(page, {}) == "A head line of some words One two three four five six seven"
 
 
+def test_extraction_keeps_paragraphs_whose_class_only_holds_a_noise_word():
+    text = '<header><h1>The head line</h1></header><p class="share-price">Shares rose by two</p><p class="ad-hoc">A group met today</p><p>The rest of the text</p>'
+    for page in (f"<article>{text}</article>", f"<nav>Menu</nav><article>{text}<p class='lead ad'>Buy this</p></article><header>Top of page</header>"):
+        assert extraction.main_text(page, {}) == "The head line Shares rose by two A group met today The rest of the text"
+
+
+def test_extraction_of_broken_pages_takes_time_in_proportion_to_their_length():
+    # made-up broken markup; at a quadratic cost each page would take minutes
+    n = 60_000
+    for page in ("<a " * n, "<script " * n, "<!x " * n, "<a '\"" * n, '<div class="ad">x ' * n, "<div>" * n + "<p>x</p>" * n, "</p>" * n, "<" * n, "&#" + "9" * n + ";"):
+        start = time.perf_counter()
+        extraction.main_text(page, {})
+        assert time.perf_counter() - start < 10, page[:20]
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(40, 16))
