@@ -16,6 +16,8 @@ different components are then compared with each other, by blocks of full sets.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -220,17 +222,19 @@ def _classes(reps: DataFrame, groups: DataFrame) -> DataFrame:
             .select("set_a", "set_b", "n_shingles", F.coalesce("component", "rep").alias("component_id")))
 
 
-def likely_copies(docs: DataFrame, width: int = 2, percent: int = 80) -> DataFrame:
+def likely_copies(docs: DataFrame, width: int = 2, percent: int = 80, confirm: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Groups of ``docs(doc_id, text)`` by their sketches alone: ``doc_id, component_id``.
 
     For counts that need no exact similarities: no text is shuffled, and pairs
     within half of ``MARGIN`` below the threshold link too. Rows of equal ids must
     have equal texts, and give one row. Texts without words are left out.
+    ``confirm`` may drop some of the pairs ``a, b`` that are to be linked.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     least = percent / 100 - MARGIN / 2
     prints, reps, listed = _lists(docs, width, least)
-    groups = checkpointed(connected_components(_likely(_with_heads(listed), reps, percent, least)))
+    pairs = _likely(_with_heads(listed), reps, percent, least)
+    groups = checkpointed(connected_components(confirm(pairs) if confirm else pairs))
     return prints.drop("sketch").distinct().join(_classes(reps, groups), ["set_a", "set_b", "n_shingles"]).select("doc_id", "component_id")
 
 

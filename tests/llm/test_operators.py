@@ -160,6 +160,27 @@ def test_lines_on_one_page_in_twenty_are_boilerplate(spark):
     assert {r.doc_id: r.text for r in site_lines.drop_boilerplate(pages).collect()} == {i: t + "\nby hand" * (i % 50 == 0) for i, t in enumerate(own)}
 
 
+@pytest.mark.parametrize("n_own", [5, 10, 40])
+def test_thin_pages_lose_the_menu(spark, n_own):
+    rng = random.Random(11)
+    menu = "\n".join(prose(rng, 15) for _ in range(8))
+    own = [prose(rng, n_own) for _ in range(60)]
+    pages = spark.createDataFrame([(i, f"{menu}\n{t}", "a") for i, t in enumerate(own)], "doc_id long, text string, source string")
+    assert {r.doc_id: r.text for r in site_lines.drop_boilerplate(pages).collect()} == dict(enumerate(own))
+
+
+def test_near_copies_that_fill_most_of_a_site_keep_their_text(spark):
+    # made-up pages: 40 of 50 are one text with a few words changed
+    rng = random.Random(12)
+    lines, texts = [prose(rng, 40) for _ in range(4)], [prose(rng, 60) for _ in range(10)]
+    for i in range(40):
+        words = [line.split() for line in lines]
+        words[i % 4][i % 40] = f"new{i}"
+        texts.append("\n".join(map(" ".join, words)))
+    pages = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    assert {r.doc_id: r.text for r in site_lines.drop_boilerplate(pages).collect()} == dict(enumerate(texts))
+
+
 @pytest.mark.parametrize("changed", [0, 2])
 def test_copies_do_not_make_their_own_text_boilerplate(spark, changed):
     # made-up pages: a third of the site is one page, whole or with a few words changed
