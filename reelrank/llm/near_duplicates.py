@@ -31,9 +31,12 @@ from reelrank.session import checkpointed, release_shuffles
 SKETCH = 64
 #: Members of a list are compared in blocks of about so many shingles, by so many shared shingles at once.
 BLOCK, COLUMNS = 50_000, 16_384
+#: Common half hashes that may be due to chance before a pair needs to be confirmed.
+SLACK = 2
 #: An estimate this far below the threshold rules a pair out: four standard errors of a 64-value sketch.
 MARGIN = 0.2
 
+_LINKS = "key int, a long, b long, sure boolean"
 _PRINTS = "doc_id long, n_shingles long, set_a long, set_b long, sketch array<int>"
 
 
@@ -130,19 +133,30 @@ class _Joined:
         return links[:, kept]
 
 
-def _met(percent: int):
+def _merged(lists: pa.ListArray) -> np.ndarray:
+    """How many of each list's hashes equal the one before: different shingles that agree by chance."""
+    flat, ends = lists.flatten().to_numpy(), np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+    equal = np.zeros(len(flat) + 1, np.int64)
+    equal[1:-1] = flat[1:] == flat[:-1]
+    equal[ends] = 0
+    sums = np.append(0, np.cumsum(equal))
+    return sums[ends[1:]] - sums[ends[:-1]]
+
+
+def _met(percent: int, every: bool = False):
     """Links between members of two blocks of one list that join different components.
 
     Jaccard distances obey the triangle inequality, so texts at too different distances from
     their list's head are no pair. All others are compared by their full sets of half hashes.
-    These may agree by chance a few times, so ``sure`` tells pairs that are alike without these
-    from those to be confirmed. A group of near copies gives no more sure links than it has
-    members, and nothing that they join is left to confirm.
+    Different shingles may agree in these by chance, so ``sure`` tells pairs that are alike without
+    the last ``SLACK`` common ones from those to be confirmed. Either way a group of near copies
+    gives no more links than it has members, unless ``every`` asks for all that are not joined by
+    sure ones: needed only for lists in which a link was not confirmed.
     """
     def run(batches):
         for batch in batches:
-            sure, doubtful = [np.zeros((2, 0), np.int64)], [np.zeros((2, 0), np.int64)]
-            for blocks in zip(batch.column("x"), batch.column("y")):
+            found = []
+            for key, *blocks in zip(batch.column("key").to_pylist(), batch.column("x"), batch.column("y")):
                 x, y = (dict(zip([f.name for f in b.type.value_type], b.values.flatten())) for b in blocks)
                 (rep_x, rep_y), (part_x, part_y), (n_x, n_y), (near_x, near_y) = (
                     (x[name].to_numpy(zero_copy_only=False)[:, None], y[name].to_numpy(zero_copy_only=False)[None, :])
@@ -155,15 +169,19 @@ def _met(percent: int):
                 common = np.zeros(fits.shape)
                 for i in range(0, len(both), COLUMNS):
                     common += _incidence(x["shingles"], both[i: i + COLUMNS]) @ _incidence(y["shingles"], both[i: i + COLUMNS]).T
-                needed = percent * (n_x + n_y) / (100 + percent)
+                needed = percent * (n_x + n_y)
+                merged = np.minimum(_merged(x["shingles"])[:, None], _merged(y["shingles"])[None, :])
+                sure, alike, perhaps = ((100 + percent) * (common + more) >= needed for more in (-SLACK, 0, merged))
                 joined = _Joined()
-                for found, rest in ((sure, common * 0.999 - 2 >= needed), (doubtful, common * 1.001 + 2 >= needed)):
-                    at_x, at_y = np.nonzero(fits & rest)
+                for chosen, one_by_one in ((sure, False), (alike, every), (perhaps & ~alike, True)):
+                    at_x, at_y = np.nonzero(fits & chosen)
                     links, parts = np.array([rep_x[at_x, 0], rep_y[0, at_y]]), np.array([part_x[at_x, 0], part_y[0, at_y]])
-                    found.append(joined.join(links, parts) if found is sure else joined.apart(links, parts))
-            a, b = np.concatenate([*sure, *doubtful], axis=1)
-            n_sure = sum(links.shape[1] for links in sure)
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(np.arange(len(a)) < n_sure)], ["a", "b", "sure"])
+                    links = joined.apart(links, parts) if one_by_one else joined.join(links, parts)
+                    found.append((key, links, chosen is sure))
+            a, b = np.concatenate([np.zeros((2, 0), np.int64), *(links for _, links, _ in found)], axis=1)
+            sizes = [links.shape[1] for _, links, _ in found]
+            keys, sure = np.repeat(np.array([x[0] for x in found], np.int32), sizes), np.repeat(np.array([x[2] for x in found], bool), sizes)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, np.minimum(a, b), np.maximum(a, b), sure)], ["key", "a", "b", "sure"])
     return run
 
 
@@ -284,12 +302,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .agg(F.collect_list(F.struct("rep", "component", "n_shingles", "to_head", "shingles")).alias("members")))
     release_shuffles(docs.sparkSession)
     x, y = blocks.where("not main").alias("x"), blocks.alias("y")
-    across = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("y.main") | (F.col("x.block") <= F.col("y.block"))))
-              .select(F.col("x.members").alias("x"), F.col("y.members").alias("y"))
-              .mapInArrow(frugal(_met(percent)), "a long, b long, sure boolean").distinct())
-    across = checkpointed(across)
+    meetings = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("y.main") | (F.col("x.block") <= F.col("y.block"))))
+                .select("x.key", F.col("x.members").alias("x"), F.col("y.members").alias("y")))
+    across = checkpointed(meetings.mapInArrow(frugal(_met(percent)), _LINKS))
     release_shuffles(docs.sparkSession)
-    links = links.union(across.where("sure").select("a", "b")).union(compared(across.where("not sure")).where(linked).select("a", "b"))
+
+    def confirmed(found: DataFrame) -> DataFrame:
+        return checkpointed(compared(found.where("not sure").select("a", "b").distinct()).select("a", "b", linked.alias("linked")))
+
+    checked = confirmed(across)
+    links = links.union(across.where("sure").select("a", "b")).union(checked.where("linked").select("a", "b"))
+    # A link that fails may have stood for others of its list, which are then confirmed one by one.
+    failed = across.where("not sure").join(checked.where("not linked"), ["a", "b"]).select("key").distinct()
+    if not failed.isEmpty():
+        links = links.union(confirmed(meetings.join(failed, "key").mapInArrow(frugal(_met(percent, every=True)), _LINKS)).where("linked").select("a", "b"))
     groups = checkpointed(connected_components(links))
 
     found = prints.drop("sketch").join(_classes(reps, groups), ["set_a", "set_b", "n_shingles"], "left")

@@ -5,6 +5,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,7 +59,20 @@ def test_near_duplicates(docs, width):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (len(s), expected[i], expected[i] == i) for i, s in sets.items()}
 
 
-def test_near_misses_stay_out_of_a_group_of_near_copies(spark):
+@pytest.mark.parametrize("bits", [32, 9])
+def test_near_misses_stay_out_of_a_group_of_near_copies(spark, monkeypatch, bits):
+    # with few bits left, many shingles agree by chance, and links fail to be confirmed
+    half_sets = near_duplicates._sets
+
+    def coarse(width):
+        def run(batches):
+            for batch in half_sets(width)(batches):
+                lists = batch.column("shingles")
+                flat = lists.flatten().to_numpy() >> (32 - bits)
+                yield pa.RecordBatch.from_arrays([batch.column("rep"), pa.ListArray.from_arrays(lists.offsets, pa.array(flat, pa.int32()))], ["rep", "shingles"])
+        return run
+
+    monkeypatch.setattr(near_duplicates, "_sets", coarse)
     # made-up texts: one text with few to many of its words replaced, so that similarities lie on both sides of the threshold
     rng, base, texts = random.Random(8), [f"w{i}" for i in range(120)], {}
     for i in range(90):
