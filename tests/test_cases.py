@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank import schemas
-from reelrank.operators import catalog, factors, neighbours, scoring, similarity, statistics, topk
+from reelrank.operators import catalog, explanation, factors, neighbours, scoring, similarity, statistics, topk
 from reelrank.sources import feed, landing
 
 
@@ -27,6 +27,15 @@ def test_priority_score_worked_example(spark):
     assert counts == {100: (2, 1), 200: (0, 2)}
 
 
+def test_reasons_for_recommended_films(spark):
+    lists = spark.createDataFrame([(1, [(10, 5.0), (20, 4.0)]), (2, [(10, 3.0)])], "uid long, recs array<struct<mid:long,score:double>>")
+    ratings = spark.createDataFrame([(1, 7, 4.0, 1), (1, 7, 5.0, 2), (1, 6, 3.5, 1), (1, 10, 5.0, 1), (1, 8, 3.0, 1), (2, 9, 5.0, 1)], schemas.RATINGS)
+    pairs = spark.createDataFrame([(10, 7, 0.80000001), (10, 6, 0.8), (10, 8, 0.9), (10, 10, 1.0), (10, 9, 0.6000001), (20, 10, 0.7)], "mid long, nbr long, sim double")
+    got = {(r.uid, r.pos): (r.mid, r.because, r.sim) for r in explanation.explain_lists(lists, ratings, pairs).collect()}
+    # Equal after rounding: the smaller id wins. A film rated 3 was not liked, and no film explains itself.
+    assert got == {(1, 1): (10, 6, 0.8), (1, 2): (20, 10, 0.7), (2, 1): (10, None, None)}
+
+
 def test_cosine_boundaries(spark):
     vectors = spark.createDataFrame(
         [(1, [1.0, 0.0]), (2, [3.0, 4.0]), (3, [0.0, 0.0]), (4, [3.0, 4.0]), (5, [-1.0, 0.0])],
