@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators import catalog
+from reelrank.operators import catalog, content
 from reelrank.sources.store import replace_table
 from reelrank.sources.tables import Tables
 from reelrank.session import scratch_dir
@@ -14,6 +14,12 @@ def film_tag_sets(spark: SparkSession, root: str) -> DataFrame:
     return catalog.film_tag_sets(Tables(spark, root).film_tags)
 
 
+def new_film_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The known films most like each film that the stored model does not know yet."""
+    t = Tables(spark, root)
+    return content.new_film_neighbours(t.films, t.film_tags, t.film_factors)
+
+
 def film_attributes(spark: SparkSession, root: str) -> DataFrame:
     return catalog.film_attributes(Tables(spark, root).films)
 
