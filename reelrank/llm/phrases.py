@@ -73,7 +73,7 @@ def _joined(buf: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 def _holds(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether the filter may hold each key."""
-    place = keys >> np.uint64(64 - FILTER_BITS)
+    place = keys >> np.uint64(65 - (64 * len(bits)).bit_length())
     return (bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).view(np.int64).astype(bool)
 
 
@@ -84,7 +84,7 @@ def _batch(batch: pa.RecordBatch, rows: np.ndarray, phrase: pa.Array, n_words: i
 
 
 def _counter(frequent: np.ndarray, complete: np.ndarray, with_words: bool, longest: int):
-    """Count what is active: phrases whose subphrases are both in ``frequent``, and were not yet in ``complete`` a cycle ago."""
+    """Count what is active: phrases whose subphrases, down to single words, are all in ``frequent``, and were not all in ``complete`` a cycle ago."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,14 +109,16 @@ def _counter(frequent: np.ndarray, complete: np.ndarray, with_words: bool, longe
                     rows = np.arange(len(offsets) - 1)
                     yield _batch(batch, first + rows, pa.array([""] * len(rows)), 0, seeds[first + rows], np.bincount(row, minlength=len(rows)))
                     yield counted(word, np.arange(len(word)), 1)
-                keys, here = word, np.arange(len(word))
+                keys, here, counted_before = word, np.arange(len(word)), np.ones(len(word), bool)
                 for n in range(2, longest + 1):
                     may = np.zeros(len(keys), bool)
                     may[here] = _holds(frequent, keys[here])
+                    counted_before[here] &= _holds(complete, keys[here])
                     here = np.flatnonzero(may[:-1] & may[1:] & (piece[: len(keys) - 1] == piece[n - 1:]))
                     if not len(here):
                         break
-                    active = here[~(_holds(complete, keys[here]) & _holds(complete, keys[here + 1]))]
+                    counted_before = counted_before[:-1] & counted_before[1:]
+                    active = here[~counted_before[here]]
                     longer = np.zeros(len(keys) - 1, np.uint64)
                     longer[here] = mixed(keys[here] * _STEP + word[here + n - 1])
                     keys = longer
@@ -126,16 +128,16 @@ def _counter(frequent: np.ndarray, complete: np.ndarray, with_words: bool, longe
     return count
 
 
-def _filter(keys: DataFrame) -> np.ndarray:
+def _filter(keys: DataFrame, filter_bits: int) -> np.ndarray:
     """The filter of ``keys(key)``; at most one row per 64 of its bits reaches the driver."""
-    place = keys.select(F.shiftrightunsigned("key", 64 - FILTER_BITS).alias("p"))
+    place = keys.select(F.shiftrightunsigned("key", 64 - filter_bits).alias("p"))
     words = place.groupBy(F.shiftright("p", 6).alias("w")).agg(F.bit_or(F.expr("shiftleft(1L, cast(p & 63 AS int))")).alias("bits")).toArrow()
-    bits = np.zeros(1 << FILTER_BITS - 6, np.uint64)
+    bits = np.zeros(1 << filter_bits - 6, np.uint64)
     bits[words["w"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return bits
 
 
-def count_phrases(docs: DataFrame, threshold: int = THRESHOLD, longest: int = LONGEST, shards: int = SHARDS) -> DataFrame:
+def count_phrases(docs: DataFrame, threshold: int = THRESHOLD, longest: int = LONGEST, shards: int = SHARDS, filter_bits: int = FILTER_BITS) -> DataFrame:
     """Count the phrases of ``docs(text, lang)`` in each language.
 
     Returns ``lang, phrase, n_words, n`` of every phrase of up to ``longest`` words
@@ -149,7 +151,7 @@ def count_phrases(docs: DataFrame, threshold: int = THRESHOLD, longest: int = LO
     lang = F.coalesce("lang", F.lit("und"))
     shard = F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int")
     dealt = ScratchTable(docs.where("text is not null").select(lang.alias("lang"), F.xxhash64(lang).alias("seed"), "text", shard.alias("shard")), ("shard",))
-    filters, running, step = [np.zeros(1 << FILTER_BITS - 6, np.uint64)], None, 0
+    filters, running, step = [np.zeros(1 << filter_bits - 6, np.uint64)], None, 0
     while True:
         frequent, complete = filters[-1], filters[max(0, step - shards)]
         if step >= shards and np.array_equal(frequent, complete):
@@ -164,7 +166,7 @@ def count_phrases(docs: DataFrame, threshold: int = THRESHOLD, longest: int = LO
         running = ScratchTable(found.where((F.col("n") >= threshold) | (F.col("since") > step + 1 - shards)))
         if before:
             before.delete()
-        filters.append(_filter(running.df.where((F.col("n") >= threshold) & F.col("n_words").between(1, longest - 1))))
+        filters.append(_filter(running.df.where((F.col("n") >= threshold) & F.col("n_words").between(1, longest - 1)), filter_bits))
         step += 1
     dealt.delete()
     return running.df.where(F.col("n") >= threshold).select("lang", "phrase", "n_words", "n")

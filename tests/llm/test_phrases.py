@@ -46,5 +46,16 @@ def test_collocations(spark, rows, shards):
     assert got and got == expected(rows, 9, 40)
 
 
+@pytest.mark.parametrize("filter_bits", [8, 10])
+def test_counts_are_exact_with_a_crowded_filter(spark, filter_bits):
+    """Made-up words, many of which become frequent only in a later part of the corpus."""
+    rng = random.Random(5)
+    runs = [f"a{i} b{i} c{i} d{i}" for i in range(150)]
+    rows = [(". ".join(rng.choices(runs, k=40)), "en") for _ in range(60)]
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(3)
+    got = sorted(map(tuple, phrases.collocations(docs, threshold=9, shards=3, filter_bits=filter_bits).collect()))
+    assert got and got == expected(rows, 9, 2000)
+
+
 def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
