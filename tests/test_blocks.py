@@ -13,6 +13,36 @@ def vectors(n, seed, dims=5):
     return np.round(np.random.default_rng(seed).standard_normal((n, dims)), 1)
 
 
+def test_large_tables_repeat_vectors_few_times():
+    assert blocks.block_count(1_140_000, topk.DEFAULT_BLOCK_ROWS, 1) <= 20
+    assert blocks.block_count(1_140_000, similarity.DEFAULT_BLOCK_ROWS, 7) <= 20
+    assert blocks.block_count(30_000, topk.DEFAULT_BLOCK_ROWS, 8) == 8
+    assert blocks.block_count(0, topk.DEFAULT_BLOCK_ROWS, 8) == 1
+
+
+@pytest.mark.parametrize("cells", [16, 100, 1 << 22])
+def test_top_k_is_the_same_in_slices(monkeypatch, cells):
+    monkeypatch.setattr(topk, "CELLS", cells)
+    users, films = vectors(23, 1), vectors(31, 2)
+    films[20:] = films[:11]  # ties
+    users[3, 0] = np.nan
+    films[5, 1] = np.nan
+    frame = lambda x: pd.DataFrame({"id": np.arange(len(x)) + 7, "features": list(x)})
+    found = topk._topk_kernel(4)(frame(users), frame(films).sample(frac=1, random_state=3))
+    got = [(u, m) for u, _, m in sorted(zip(found.uid, -found.score.round(9), found.mid))]
+    scores = np.round(users @ films.T, 9)
+    expected = [(u + 7, m + 7) for u in range(23) for s, m in sorted((-s, m) for m, s in enumerate(scores[u]) if s > 0)[:4]]
+    assert got == expected
+
+
+def test_similar_pairs_are_the_same_in_slices(monkeypatch):
+    films = pd.DataFrame({"id": np.arange(40), "features": list(vectors(40, 4)), "b1": 0, "b2": 0})
+    pairs = lambda: {(a, b): round(s, 9) for a, b, s in similarity._cosine_block_kernel(0.3)(films, films).itertuples(index=False)}
+    whole = pairs()
+    monkeypatch.setattr(similarity, "CELLS", 100)
+    assert whole and pairs() == whole
+
+
 def test_keys_with_all_their_ratings_in_one_run_are_solved_there():
     rows = lambda keys, n_key: pa.RecordBatch.from_arrays(
         [pa.array(keys), pa.array([[1.0, float(i)] for i in range(len(keys))]), pa.array([3.0] * len(keys)), pa.array(n_key)], ["key", "y", "score", "n_key"])
