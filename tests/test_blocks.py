@@ -48,3 +48,12 @@ def test_keys_with_all_their_ratings_in_one_run_are_solved_there():
         [pa.array(keys), pa.array([[1.0, float(i)] for i in range(len(keys))]), pa.array([3.0] * len(keys)), pa.array(n_key)], ["key", "y", "score", "n_key"])
     out = pa.Table.from_batches(refine._sums(2, 0.1)([rows([1, 1, 2], [2, 2, 3]), rows([2, 2, 3], [3, 3, 9])])).to_pylist()
     assert {r["key"]: (r["features"] is None, r["gram"] is None, r["n"]) for r in out} == {1: (False, True, 2), 2: (False, True, 3), 3: (True, False, 1)}
+
+
+def test_histories_are_not_broadcast(spark):
+    cands = spark.createDataFrame([(1, 7, 3)], "msg_offset long, uid long, cand long")
+    history = spark.createDataFrame([(1, 7, 0, 4, 5.0)], "msg_offset long, uid long, pos int, mid long, score double")
+    edges = spark.createDataFrame([(3, 4, 0.9)], "mid long, nbr long, sim double")
+    found = scoring.candidate_history_similarity(cands, history, edges)
+    assert "SortMergeJoin [msg_offset" in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [(1, 7, 3, 0, 4, 5.0, 0.9)]
