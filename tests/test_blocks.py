@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators import blocks, factors, refine, scoring, similarity, topk
+from reelrank.operators.joins import spread
 
 
 def vectors(n, seed, dims=5):
@@ -50,6 +51,11 @@ def test_keys_with_all_their_ratings_in_one_run_are_solved_there():
     assert {r["key"]: (r["features"] is None, r["gram"] is None, r["n"]) for r in out} == {1: (False, True, 2), 2: (False, True, 3), 3: (True, False, 1)}
 
 
+def test_nearly_unique_keys_are_grouped_in_bounded_tasks(spark):
+    pairs = spark.range(1000).selectExpr("id AS uid", "id AS mid")
+    assert spread(pairs, 20_000_000, "uid", "mid").rdd.getNumPartitions() == 10
+
+
 def test_histories_are_not_broadcast(spark):
     cands = spark.createDataFrame([(1, 7, 3)], "msg_offset long, uid long, cand long")
     history = spark.createDataFrame([(1, 7, 0, 4, 5.0)], "msg_offset long, uid long, pos int, mid long, score double")
