@@ -51,6 +51,19 @@ def test_keys_with_all_their_ratings_in_one_run_are_solved_there():
     assert {r["key"]: (r["features"] is None, r["gram"] is None, r["n"]) for r in out} == {1: (False, True, 2), 2: (False, True, 3), 3: (True, False, 1)}
 
 
+def test_ratings_meet_large_vector_tables_in_blocks(spark, monkeypatch):
+    table = lambda key, n, seed: spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(vectors(n, seed))], f"{key} long, features array<double>")
+    users, films = table("uid", 30, 5), table("mid", 20, 6)
+    ratings = spark.createDataFrame([(u % 33, u * 7 % 22, None if u == 5 else 1.0) for u in range(300)], "uid long, mid long, score double")
+    rows = lambda df: sorted(map(str, df.select("uid", "mid", "score", F.round("dot", 9)).collect()))
+    small = rows(factors._scored(ratings, users, films))
+    monkeypatch.setattr(factors, "PAIRS_OF_A_BLOCK", 50)
+    monkeypatch.setattr(factors, "LARGEST_BLOCK", 7)
+    found = factors._scored(ratings, users, films, broadcast_bytes=0)
+    assert small and rows(found) == small
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_nearly_unique_keys_are_grouped_in_bounded_tasks(spark):
     pairs = spark.range(1000).selectExpr("id AS uid", "id AS mid")
     assert spread(pairs, 20_000_000, "uid", "mid").rdd.getNumPartitions() == 10
