@@ -117,8 +117,9 @@ def shingle_sets(buf: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.n
     first = left == np.repeat(n, n)
     whole = (left >= width) | first
     row, joint = row[whole], joint[whole]
-    order = np.lexsort((joint, row))
-    row, joint = row[order], joint[order]
+    ends = np.searchsorted(row, np.arange(1, len(offsets)))
+    for start, end in zip([0, *ends[:-1].tolist()], ends.tolist()):  # far faster than one sort by row and hash
+        joint[start:end].sort()
     new = np.ones(len(joint), bool)
     new[1:] = (joint[1:] != joint[:-1]) | (row[1:] != row[:-1])
     return joint[new], np.searchsorted(row[new], np.arange(len(offsets)))
