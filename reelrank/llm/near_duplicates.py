@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.components import connected_components
 from reelrank.llm.texthash import frugal, mixed, shingle_sets, text_blocks
+from reelrank.operators.joins import broadcast_if_small
 from reelrank.session import checkpointed, release_shuffles
 
 #: Values kept of each set.
@@ -33,6 +34,8 @@ SKETCH = 64
 BLOCK, COLUMNS = 50_000, 16_384
 #: Common half hashes that may be due to chance before a pair needs to be confirmed.
 SLACK = 2
+#: Ids up to this size are sent to the texts. Beyond it texts are shuffled to their ids.
+SENT_IDS = 64 << 20
 #: An estimate this far below the threshold rules a pair out: four standard errors of a 64-value sketch.
 MARGIN = 0.2
 
@@ -270,11 +273,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     least = percent / 100 - MARGIN
     prints, reps, listed = _lists(docs, width, least)
     release_shuffles(docs.sparkSession)
-    texts = checkpointed(docs.join(listed.select(F.col("rep").alias("doc_id")).distinct(), "doc_id"))
+    ids = checkpointed(listed.select(F.col("rep").alias("doc_id")).distinct())
+    texts = checkpointed(docs.join(broadcast_if_small(ids, 16, SENT_IDS), "doc_id"))
 
     def compared(candidates: DataFrame) -> DataFrame:
-        return (candidates.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-                .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+        candidates = checkpointed(candidates)
+        wanted = broadcast_if_small(candidates.select(F.col("b").alias("doc_id")).distinct(), 16, SENT_IDS)
+        return (broadcast_if_small(candidates, 16, SENT_IDS).join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+                .join(texts.join(wanted, "doc_id", "left_semi").select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
                 .select("a", "b", "text_a", "text_b")
                 .mapInArrow(frugal(_shared(width)), "a long, b long, n_both long, n_union long"))
 
