@@ -44,6 +44,17 @@ def test_similar_pairs_are_the_same_in_slices(monkeypatch):
     assert whole and pairs() == whole
 
 
+def test_pairs_leave_a_task_in_pieces_if_all_films_are_alike(monkeypatch):
+    monkeypatch.setattr(similarity, "CELLS", 100)
+    block = lambda ids, b2, second: pa.RecordBatch.from_pydict(
+        {"id": ids, "b1": [0] * len(ids), "b2": [b2] * len(ids), "features": [[1.0, 0.01 * i] for i in ids], "second": [second] * len(ids)})
+    itself = list(similarity._met(0.6)(iter([block(list(range(25)), 0, False)])))
+    assert sorted(zip(*(pa.Table.from_batches(itself)[c].to_pylist() for c in ("mid", "nbr")))) == [(a, b) for a in range(25) for b in range(25) if a != b]
+    two = list(similarity._met(0.6)(iter([block(list(range(25)), 1, False), block([30, 31], 1, True)])))
+    assert sum(x.num_rows for x in two) == 2 * 25 * 2
+    assert max(x.num_rows for x in itself + two) <= 200
+
+
 def test_keys_with_all_their_ratings_in_one_run_are_solved_there():
     rows = lambda keys, n_key: pa.RecordBatch.from_arrays(
         [pa.array(keys), pa.array([[1.0, float(i)] for i in range(len(keys))]), pa.array([3.0] * len(keys)), pa.array(n_key)], ["key", "y", "score", "n_key"])
