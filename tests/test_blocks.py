@@ -55,6 +55,15 @@ def test_pairs_leave_a_task_in_pieces_if_all_films_are_alike(monkeypatch):
     assert max(x.num_rows for x in itself + two) <= 200
 
 
+def test_films_of_many_buckets_are_stored_once(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(similarity, "checkpointed", lambda df: stored.append(df.count()) or df)
+    films = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(vectors(60, 7))], "mid long, features array<double>")
+    found = {(r.mid, r.nbr) for r in similarity.approx_film_neighbours(films, recall=0.9999).collect()}
+    assert stored == [60]
+    assert found == {(r.mid, r.nbr) for r in similarity.similar_film_pairs(films).collect()}
+
+
 def test_keys_with_all_their_ratings_in_one_run_are_solved_there():
     rows = lambda keys, n_key: pa.RecordBatch.from_arrays(
         [pa.array(keys), pa.array([[1.0, float(i)] for i in range(len(keys))]), pa.array([3.0] * len(keys)), pa.array(n_key)], ["key", "y", "score", "n_key"])
