@@ -36,6 +36,15 @@ def test_reasons_for_recommended_films(spark):
     assert got == {(1, 1): (10, 6, 0.8), (1, 2): (20, 10, 0.7), (2, 1): (10, None, None)}
 
 
+def test_reasons_are_found_from_the_shorter_side(spark):
+    lists = spark.createDataFrame([(1, [(10, 5.0)]), (2, [(10, 5.0), (11, 4.0)])], "uid long, recs array<struct<mid:long,score:double>>")
+    likes = [(1, m) for m in range(100, 400)] + [(2, 101)]
+    ratings = spark.createDataFrame([(u, m, 5.0, 1) for u, m in likes], schemas.RATINGS)
+    pairs = spark.createDataFrame([(10, 101, 0.7), (10, 102, 0.8), (10, 99, 0.9), (11, 99, 0.9)], "mid long, nbr long, sim double")
+    got = {(r.uid, r.pos): (r.mid, r.because, r.sim) for r in explanation.explain_lists(lists, ratings, pairs).collect()}
+    assert got == {(1, 1): (10, 102, 0.8), (2, 1): (10, 101, 0.7), (2, 2): (11, None, None)}
+
+
 def test_cosine_boundaries(spark):
     vectors = spark.createDataFrame(
         [(1, [1.0, 0.0]), (2, [3.0, 4.0]), (3, [0.0, 0.0]), (4, [3.0, 4.0]), (5, [-1.0, 0.0])],
