@@ -10,8 +10,9 @@ list even if each is listed only under its rarest values. Very common values
 then need no lists, and a document unlike all others is in none. Documents with
 equal sets are one class from the start, so copies are never paired. Groups of
 many near copies are not paired out either: each list first links its members to
-one of them, a different one in each list, and only members that are still in
-different components are then compared with each other, by blocks of full sets.
+one of them, a different one in each list. Members that are still in different
+components are then compared with each other, by blocks of sketches, and those
+with a likely partner by blocks of full sets.
 """
 
 from __future__ import annotations
@@ -109,6 +110,16 @@ def _incidence(lists: pa.ListArray, values: np.ndarray) -> np.ndarray:
     return found
 
 
+def _common(x: pa.ListArray, y: pa.ListArray, below: int | None = None) -> np.ndarray:
+    """How many values (``below`` a bound, if given) each list of ``x`` shares with each of ``y``."""
+    both = np.intersect1d(x.flatten(), y.flatten())
+    both = both if below is None else both[both < below]
+    common = np.zeros((len(x), len(y)))
+    for i in range(0, len(both), COLUMNS):
+        common += _incidence(x, both[i: i + COLUMNS]) @ _incidence(y, both[i: i + COLUMNS]).T
+    return common
+
+
 class _Joined:
     """Which components links have joined so far."""
 
@@ -146,12 +157,47 @@ def _merged(lists: pa.ListArray) -> np.ndarray:
     return sums[ends[1:]] - sums[ends[:-1]]
 
 
+def _meetings(batch: pa.RecordBatch, percent: int):
+    """Of two blocks of one list: its key, the columns of both, and which of their members may be alike.
+
+    These are in different components and of similar size. Jaccard distances obey the triangle
+    inequality, so texts at too different distances from their list's head are no pair.
+    """
+    for key, *blocks in zip(batch.column("key").to_pylist(), batch.column("x"), batch.column("y")):
+        x, y = (dict(zip([f.name for f in b.type.value_type], b.values.flatten())) for b in blocks)
+        (part_x, part_y), (n_x, n_y), (near_x, near_y) = (
+            (x[name].to_numpy(zero_copy_only=False)[:, None], y[name].to_numpy(zero_copy_only=False)[None, :])
+            for name in ("component", "n_shingles", "to_head"))
+        fits = (part_x != part_y) & (100 * np.minimum(n_x, n_y) >= percent * np.maximum(n_x, n_y))
+        fits &= ~(np.abs(near_x - near_y) > 1 - percent / 100 + 1e-9)
+        if fits.any():
+            yield key, x, y, fits
+
+
+def _partnered(percent: int, least: float):
+    """Members of two blocks of one list that have the part ``least`` of their sketch in common with one that may be alike.
+
+    Alike texts share many lists; only the first of these, by key, counts.
+    """
+    def run(batches):
+        for batch in batches:
+            keys, reps = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+            for key, x, y, fits in _meetings(batch, percent):
+                more = np.maximum(x["n_shingles"].to_numpy()[:, None], y["n_shingles"].to_numpy()[None, :])
+                likely = fits & (_common(x["sketch"], y["sketch"]) >= least * np.minimum(more, SKETCH) - 1e-9)
+                if likely.any():
+                    likely &= _common(x["keys"], y["keys"], key) == 0
+                found = np.concatenate([x["rep"].to_numpy()[likely.any(axis=1)], y["rep"].to_numpy()[likely.any(axis=0)]])
+                keys.append(np.full(len(found), key, np.int32))
+                reps.append(found)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(reps))], ["key", "rep"])
+    return run
+
+
 def _met(percent: int, every: bool = False):
     """Links between members of two blocks of one list that join different components.
 
-    Jaccard distances obey the triangle inequality, so texts at too different distances from
-    their list's head are no pair. All others are compared by their full sets of half hashes.
-    Different shingles may agree in these by chance, so ``sure`` tells pairs that are alike without
+    Members that may be alike are compared by their full sets of half hashes. Different shingles may agree in these by chance, so ``sure`` tells pairs that are alike without
     the last ``SLACK`` common ones from those to be confirmed. Either way a group of near copies
     gives no more links than it has members, unless ``every`` asks for all that are not joined by
     sure ones: needed only for lists in which a link was not confirmed.
@@ -159,19 +205,10 @@ def _met(percent: int, every: bool = False):
     def run(batches):
         for batch in batches:
             found = []
-            for key, *blocks in zip(batch.column("key").to_pylist(), batch.column("x"), batch.column("y")):
-                x, y = (dict(zip([f.name for f in b.type.value_type], b.values.flatten())) for b in blocks)
-                (rep_x, rep_y), (part_x, part_y), (n_x, n_y), (near_x, near_y) = (
-                    (x[name].to_numpy(zero_copy_only=False)[:, None], y[name].to_numpy(zero_copy_only=False)[None, :])
-                    for name in ("rep", "component", "n_shingles", "to_head"))
-                fits = (part_x != part_y) & (100 * np.minimum(n_x, n_y) >= percent * np.maximum(n_x, n_y))
-                fits &= ~(np.abs(near_x - near_y) > 1 - percent / 100 + 1e-9)
-                if not fits.any():
-                    continue
-                both = np.intersect1d(x["shingles"].flatten(), y["shingles"].flatten())
-                common = np.zeros(fits.shape)
-                for i in range(0, len(both), COLUMNS):
-                    common += _incidence(x["shingles"], both[i: i + COLUMNS]) @ _incidence(y["shingles"], both[i: i + COLUMNS]).T
+            for key, x, y, fits in _meetings(batch, percent):
+                (rep_x, rep_y), (part_x, part_y), (n_x, n_y) = (
+                    (x[name].to_numpy()[:, None], y[name].to_numpy()[None, :]) for name in ("rep", "component", "n_shingles"))
+                common = _common(x["shingles"], y["shingles"])
                 needed = percent * (n_x + n_y)
                 merged = np.minimum(_merged(x["shingles"])[:, None], _merged(y["shingles"])[None, :])
                 sure, alike, perhaps = ((100 + percent) * (common + more) >= needed for more in (-SLACK, 0, merged))
@@ -301,15 +338,25 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     members = checkpointed(
         members.join(several, "key").select("*", *pair)
         .join(with_heads.select("a", "b", (F.col("n_both") / F.col("n_union")).alias("to_head")), ["a", "b"], "left"))
-    sets = texts.join(members.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(frugal(_sets(width)), "rep long, shingles array<int>")
-    blocks = checkpointed(
-        members.join(sets, "rep")
-        .groupBy("key", (F.col("component") == F.col("largest")).alias("main"), F.pmod(F.xxhash64("rep"), F.ceil(F.col("n") / BLOCK)).alias("block"))
-        .agg(F.collect_list(F.struct("rep", "component", "n_shingles", "to_head", "shingles")).alias("members")))
-    release_shuffles(docs.sparkSession)
-    x, y = blocks.where("not main").alias("x"), blocks.alias("y")
-    meetings = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("y.main") | (F.col("x.block") <= F.col("y.block"))))
+
+    def blocks_met(members: DataFrame, *values: str) -> DataFrame:
+        blocks = checkpointed(
+            members.groupBy("key", (F.col("component") == F.col("largest")).alias("main"), F.pmod(F.xxhash64("rep"), F.ceil(F.col("n") / BLOCK)).alias("block"))
+            .agg(F.collect_list(F.struct("rep", "component", "n_shingles", "to_head", *values)).alias("members")))
+        release_shuffles(docs.sparkSession)
+        x, y = blocks.where("not main").alias("x"), blocks.alias("y")
+        return (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("y.main") | (F.col("x.block") <= F.col("y.block"))))
                 .select("x.key", F.col("x.members").alias("x"), F.col("y.members").alias("y")))
+
+    # Most members share a list by chance. Sketches, which are shorter than full sets, tell which have a likely partner.
+    sketches = reps.select("rep", "sketch").join(listed.groupBy("rep").agg(F.collect_list("key").alias("keys")), "rep")
+    partnered = checkpointed(blocks_met(members.join(sketches, "rep"), "sketch", "keys")
+                             .mapInArrow(frugal(_partnered(percent, least)), "key int, rep long").distinct())
+    release_shuffles(docs.sparkSession)
+    members = members.join(broadcast_if_small(partnered, 16, SENT_IDS), ["key", "rep"], "left_semi")
+    wanted = broadcast_if_small(partnered.select(F.col("rep").alias("doc_id")).distinct(), 16, SENT_IDS)
+    sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(frugal(_sets(width)), "rep long, shingles array<int>")
+    meetings = blocks_met(members.join(sets, "rep"), "shingles")
     across = checkpointed(meetings.mapInArrow(frugal(_met(percent)), _LINKS))
     release_shuffles(docs.sparkSession)
 

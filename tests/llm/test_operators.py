@@ -87,6 +87,16 @@ def test_near_misses_stay_out_of_a_group_of_near_copies(spark, monkeypatch, bits
     assert {r.doc_id: r.component_id for r in got} == expected
 
 
+def test_likely_partners_meet_in_one_list():
+    # sets of 10 shingles that are their own sketches: 1 and 2 are alike, 3 shares two lists with them by chance
+    member = lambda rep, values, keys: {"rep": rep, "component": rep, "n_shingles": 10, "to_head": None, "sketch": values, "keys": keys}
+    x, y = [member(1, list(range(10)), [3, 5]), member(3, [3, 5, *range(20, 28)], [3, 5])], [member(2, list(range(1, 11)), [3, 5])]
+    kind = pa.list_(pa.struct([("rep", pa.int64()), ("component", pa.int64()), ("n_shingles", pa.int64()), ("to_head", pa.float64()),
+                               ("sketch", pa.list_(pa.int32())), ("keys", pa.list_(pa.int32()))]))
+    batch = pa.RecordBatch.from_arrays([pa.array([3, 5], pa.int32()), pa.array([x, x], kind), pa.array([y, y], kind)], ["key", "x", "y"])
+    assert [b.to_pylist() for b in near_duplicates._partnered(80, 0.6)([batch])] == [[{"key": 3, "rep": 1}, {"key": 3, "rep": 2}]]
+
+
 def without_repeats(texts):
     seen, expected = set(), {}
     for i, text in sorted(texts.items()):
