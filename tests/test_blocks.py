@@ -96,3 +96,19 @@ def test_histories_are_not_broadcast(spark):
     found = scoring.candidate_history_similarity(cands, history, edges)
     assert "SortMergeJoin [msg_offset" in found._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in found.collect()] == [(1, 7, 3, 0, 4, 5.0, 0.9)]
+
+
+def test_edges_go_to_the_pairs_of_candidates_and_histories(spark):
+    targets = spark.createDataFrame([(1, 7, 3, 0)], "msg_offset long, uid long, mid long, timestamp long")
+    history = spark.createDataFrame([(1, 7, 0, 4, 5.0)], "msg_offset long, uid long, pos int, mid long, score double")
+    edges = spark.createDataFrame([(3, 5, 0.9), (5, 4, 0.8), (3, 6, 0.9)], "mid long, nbr long, sim double")
+    ratings = spark.createDataFrame([(7, 6)], "uid long, mid long")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        found = scoring.recommend(targets, history, edges, ratings, targets)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(cand" not in plan and "hashpartitioning(msg_offset" in plan
+        assert [(r.uid, [(e.mid, round(e.score, 9)) for e in r.recs]) for r in found.collect()] == [(7, [(5, 4.0)])]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
